@@ -65,7 +65,7 @@ def large_groups(df: DataFrame, key: str, more_than: int, key_filter: Column | N
 def rows_of_groups(df: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Semi-join: rows of ``df`` whose key is one of ``groups``' keys, in one pass."""
     keys = broadcast_if_small(groups.select(key))
-    return df.join(keys, key, "left_semi")
+    return df.join(keys, key, "left_semi").select(*df.columns)
 
 
 def shard_of(key: Column, n: int = 2) -> Column:
@@ -76,7 +76,8 @@ def shard_of(key: Column, n: int = 2) -> Column:
 def missing_files(manifest: DataFrame, existing: DataFrame, path_col: str = "rel_path") -> DataFrame:
     """Anti-join: manifest rows whose path is not yet present (any length counts as present)."""
     present = existing.select(F.col("rel_path").alias(path_col))
-    return manifest.where(F.col(path_col).isNotNull()).join(present, path_col, "left_anti")
+    kept = manifest.where(F.col(path_col).isNotNull()).join(present, path_col, "left_anti")
+    return kept.select(*manifest.columns)
 
 
 def label_of_path(path: Column) -> Column:

@@ -23,6 +23,7 @@ from picforge.operators.selection import (
 )
 from picforge.operators.validation import validate_accounts, validate_pictures
 from picforge.plans.exports import export, run_paths
+from picforge.plans.replies import resolve_sql
 from picforge.session import apply_job_settings, broadcast_if_small, new_run_dir
 from picforge.sources.tables import read_table
 
@@ -333,3 +334,182 @@ def dataset_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_files"),
         F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("n_bytes"),
         F.count(F.when(F.col("length") == 0, 1)).alias("n_empty"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of what the jobs above return, over the tables as views.
+
+CLASS_GROUP_SIZES_SQL = """
+SELECT stdclassid, count(*) AS n_rows FROM class_pics GROUP BY stdclassid
+"""
+
+ROWS_OF_LARGE_CLASSES_SQL = """
+SELECT p.epid, p.fileid, p.stdclassid FROM class_pics p
+WHERE p.stdclassid IN (SELECT stdclassid FROM class_pics WHERE stdclassid IS NOT NULL
+                       GROUP BY stdclassid HAVING count(*) > 1000)
+"""
+
+CLASS_1049_ROWS_SQL = "SELECT epid, fileid, stdclassid FROM class_pics WHERE stdclassid = 1049"
+
+CLASS_RANGE_ROWS_SQL = """
+SELECT epid, fileid, stdclassid FROM class_pics WHERE stdclassid > 1090 AND stdclassid < 1890
+"""
+
+FIRST_TEN_CLASSES_SQL = """
+SELECT stdclassid, n_rows, CAST(row_number() OVER (ORDER BY stdclassid) AS INTEGER) AS pos
+FROM (SELECT stdclassid, count(*) AS n_rows FROM class_pics WHERE stdclassid IS NOT NULL
+      GROUP BY stdclassid HAVING count(*) > 1000 ORDER BY stdclassid LIMIT 10)
+"""
+
+ORDERED_CLASSES_SQL = """
+SELECT stdclassid, n_rows, CAST(row_number() OVER (ORDER BY stdclassid DESC) AS INTEGER) AS pos
+FROM (SELECT stdclassid, count(*) AS n_rows FROM class_pics
+      WHERE stdclassid > 1090 AND stdclassid < 1890
+      GROUP BY stdclassid HAVING count(*) > 1000)
+"""
+
+CLUSTER_EXCLUSION_SQL = """
+SELECT id, delflag, cluster FROM accounts WHERE cluster IS NOT NULL AND cluster <> 'a14'
+"""
+
+LIVE_ACCOUNT_JOIN_SQL = """
+SELECT p.epid, p.fileid, p.stdclassid, a.cluster
+FROM class_pics p JOIN accounts a ON p.epid = a.id AND a.delflag = 0
+"""
+
+CLASS_MANIFEST_SQL = """
+WITH q AS (SELECT stdclassid FROM class_pics WHERE stdclassid >= 1840
+           GROUP BY stdclassid HAVING count(*) > 1000)
+SELECT p.stdclassid, p.epid, p.fileid, a.cluster,
+       CAST(p.stdclassid AS VARCHAR) || '/' || p.fileid || '.jpg' AS rel_path
+FROM class_pics p JOIN q ON p.stdclassid = q.stdclassid
+JOIN accounts a ON p.epid = a.id AND a.delflag = 0 AND a.cluster IS NOT NULL AND a.cluster <> 'a14'
+"""
+
+CLASS_RANGE_MANIFEST_SQL = """
+WITH q AS (SELECT stdclassid, CAST(row_number() OVER (ORDER BY stdclassid DESC) AS INTEGER) AS class_pos
+           FROM class_pics WHERE stdclassid > 1090 AND stdclassid < 1890
+           GROUP BY stdclassid HAVING count(*) > 1000)
+SELECT p.stdclassid, q.class_pos, p.epid, p.fileid, a.cluster,
+       CAST(p.stdclassid AS VARCHAR) || '/' || p.fileid || '.jpg' AS rel_path
+FROM class_pics p JOIN q ON p.stdclassid = q.stdclassid
+JOIN accounts a ON p.epid = a.id AND a.delflag = 0 AND a.cluster IS NOT NULL AND a.cluster <> 'a14'
+"""
+
+MISSING_EXPORT_FILES_SQL = f"""
+SELECT m.stdclassid, m.epid, m.fileid, m.cluster, m.rel_path FROM ({CLASS_MANIFEST_SQL}) m
+WHERE m.rel_path IS NOT NULL AND m.rel_path NOT IN (SELECT rel_path FROM existing_files)
+"""
+
+EXPORT_COVERAGE_PER_LABEL_SQL = f"""
+SELECT t.stdclassid, count(*) AS n_targets, count(e.rel_path) AS n_present,
+       count(e.rel_path) / count(*) AS share
+FROM (SELECT DISTINCT stdclassid, rel_path FROM ({CLASS_MANIFEST_SQL}) WHERE rel_path IS NOT NULL) t
+LEFT JOIN existing_files e ON t.rel_path = e.rel_path
+GROUP BY t.stdclassid
+"""
+
+CLASS_SIZES_BY_CLUSTER_SQL = f"""
+SELECT stdclassid, cluster, count(*) AS n_rows, count(DISTINCT epid) AS n_accounts
+FROM ({LIVE_ACCOUNT_JOIN_SQL}) GROUP BY stdclassid, cluster
+"""
+
+DUPLICATE_PICTURE_REPORT_SQL = """
+SELECT fileid, count(*) AS n_rows, count(DISTINCT stdclassid) AS n_classes,
+       count(DISTINCT epid) AS n_accounts,
+       count(*) - count(DISTINCT (epid, fileid, stdclassid)) AS exact_repeats
+FROM class_pics WHERE fileid IS NOT NULL GROUP BY fileid HAVING count(*) > 1
+"""
+
+ACCOUNTS_VALIDATION_SQL = """
+SELECT id, coalesce(delflag = 0, false) AS live,
+       CASE WHEN delflag IS NULL THEN 'null_delflag'
+            WHEN cluster IS NULL THEN 'null_cluster'
+            WHEN cluster <> trim(cluster, ' ') THEN 'untrimmed_cluster'
+            WHEN cluster <> lower(cluster) THEN 'cased_cluster' END AS issue
+FROM accounts
+"""
+
+DATASET_INVENTORY_SQL = """
+SELECT split_part(rel_path, '/', 1) AS label, count(*) AS n_files,
+       CAST(coalesce(sum(length), 0) AS BIGINT) AS n_bytes,
+       count(*) FILTER (WHERE length = 0) AS n_empty
+FROM existing_files GROUP BY 1
+"""
+
+PICTURE_ROWS_VALIDATION_SQL = """
+SELECT epid, fileid, stdclassid, reason IS NULL AS valid, reason FROM (
+  SELECT *, CASE WHEN epid IS NULL THEN 'null_epid' WHEN stdclassid IS NULL THEN 'null_class'
+                 WHEN fileid IS NULL THEN 'null_fileid'
+                 WHEN fileid = '' OR fileid LIKE '%/%' OR fileid LIKE '%\\%' OR fileid LIKE '%..%'
+                   THEN 'unsafe_fileid'
+                 WHEN row_number() OVER (PARTITION BY epid, fileid, stdclassid) > 1 THEN 'repeat'
+            END AS reason
+  FROM class_pics)
+"""
+
+RESOLVE_URLS_SQL = resolve_sql(CLASS_MANIFEST_SQL)
+
+RESOLVER_REQUEST_URLS_SQL = f"""
+SELECT cluster, epid, fileid,
+       'https://resolver.example.test/img.do?_cid=' || url_encode(cluster) || '&epid='
+       || CAST(epid AS VARCHAR) || '&fileId=' || url_encode(fileid) AS request_url
+FROM (SELECT DISTINCT cluster, epid, fileid FROM ({CLASS_MANIFEST_SQL}))
+"""
+
+REQUEST_FAILURE_SPLIT_SQL = f"""
+SELECT cluster, epid, fileid, status <> 'ok' AS failed,
+       CASE WHEN status <> 'ok' THEN status END AS error
+FROM ({RESOLVE_URLS_SQL})
+"""
+
+CLASS_URL_LISTING_SQL = f"""
+WITH q AS (SELECT stdclassid FROM class_pics WHERE stdclassid = 1049
+           GROUP BY stdclassid HAVING count(*) > 1000 ORDER BY stdclassid LIMIT 10),
+m AS (SELECT p.stdclassid, p.epid, p.fileid, a.cluster
+      FROM class_pics p JOIN q ON p.stdclassid = q.stdclassid
+      JOIN accounts a ON p.epid = a.id AND a.delflag = 0 AND a.cluster IS NOT NULL
+           AND a.cluster <> 'a14'),
+r AS ({resolve_sql("SELECT * FROM m")})
+SELECT m.stdclassid, m.epid, m.fileid, m.cluster, coalesce(r.status, 'bad_input') AS status, r.url
+FROM m LEFT JOIN r ON m.cluster = r.cluster AND m.epid = r.epid AND m.fileid = r.fileid
+"""
+
+
+def class_export_sql(manifest_sql: str) -> str:
+    """SQL of a class export's outcome rows (files are not part of it)."""
+    return f"""
+WITH m AS (SELECT *, row_number() OVER () AS rid FROM ({manifest_sql})),
+r AS ({resolve_sql("SELECT * FROM m")}),
+s AS (
+  SELECT m.*, r.status AS rs, r.url AS ru, e.rel_path IS NOT NULL AS present,
+         b.url IS NOT NULL AS has_blob, octet_length(b.content) AS blen,
+         CASE WHEN m.fileid IS NULL OR m.fileid = '' OR m.fileid LIKE '%/%' OR m.fileid LIKE '%..%'
+                THEN 'bad_input'
+              WHEN e.rel_path IS NOT NULL THEN 'exists'
+              WHEN r.status <> 'ok' THEN r.status
+              WHEN NOT starts_with(r.url, 'http') THEN 'not_http'
+              WHEN b.url IS NULL THEN 'network_error' ELSE 'ok' END AS pre
+  FROM m
+  LEFT JOIN r ON m.cluster = r.cluster AND m.epid = r.epid AND m.fileid = r.fileid
+  LEFT JOIN existing_files e ON m.rel_path = e.rel_path
+  LEFT JOIN blobs b ON r.url = b.url),
+w AS (SELECT *, CASE WHEN pre = 'ok' AND row_number() OVER (
+                   PARTITION BY rel_path, pre = 'ok' ORDER BY ru, rid) > 1 THEN 'exists' ELSE pre END AS status
+      FROM s)
+SELECT stdclassid, epid, fileid, cluster, rel_path,
+       CASE WHEN status IN ('bad_input', 'exists') THEN NULL ELSE ru END AS url,
+       status, CASE WHEN status = 'ok' THEN CAST(blen AS BIGINT) END AS n_bytes
+FROM w
+"""
+
+
+CLASS_DATASET_EXPORT_SQL = class_export_sql(CLASS_MANIFEST_SQL)
+
+CLASS_RANGE_DATASET_EXPORT_SQL = class_export_sql(
+    "SELECT stdclassid, epid, fileid, cluster, rel_path FROM (" + CLASS_RANGE_MANIFEST_SQL + ")")
+
+EXPORT_RUN_SUMMARY_SQL = f"""
+SELECT stdclassid, status, count(*) AS n_rows, CAST(coalesce(sum(n_bytes), 0) AS BIGINT) AS n_bytes
+FROM ({CLASS_DATASET_EXPORT_SQL}) GROUP BY stdclassid, status
+"""

@@ -27,8 +27,12 @@ CONFIDENCE_THRESHOLD = 90
 TOP_K = 4999
 TASK_CAP = 20
 
-_RANK_ORDER = [F.col("confidence").desc(), F.col("object_key").asc_nulls_last(),
-               F.col("respond").asc_nulls_first()]
+
+
+def _rank_order() -> list:
+    """Confidence descending, then object key (nulls last), then the raw output."""
+    return [F.col("confidence").desc(), F.col("object_key").asc_nulls_last(),
+            F.col("respond").asc_nulls_first()]
 
 
 # ---------------------------------------------------------------- builders
@@ -76,9 +80,9 @@ def manifest(detections: DataFrame, rules: DataFrame, k: int | None = TOP_K,
     """Ranked labelled detections with ``seq``, ``stem`` and ``rel_path`` (``k=None`` keeps all)."""
     labelled = confident_labels(detections, rules, threshold)
     if k is None:
-        ranked = number_within_groups(labelled, "cid", _RANK_ORDER)
+        ranked = number_within_groups(labelled, "cid", _rank_order())
     else:
-        ranked = top_per_group(labelled, "cid", _RANK_ORDER, k)
+        ranked = top_per_group(labelled, "cid", _rank_order(), k)
     stem = file_stem(F.col("object_key"))
     return ranked.withColumn("stem", stem).withColumn(
         "rel_path", label_path(F.col("cid"), F.col("stem")))
@@ -292,3 +296,55 @@ def detection_label_coverage(spark: SparkSession, tables_dir: str,
         F.count(F.when(F.col("_labels") > 0, 1)).alias("n_labelled"),
         F.coalesce(F.sum("_labels"), F.lit(0)).cast("long").alias("n_labels"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FIRST_PRODUCT_FIELDS_SQL = """
+WITH d AS (
+  SELECT object_key,
+         CASE WHEN json_valid(respond) THEN
+           CASE json_type(respond, '$.Products')
+             WHEN 'ARRAY' THEN json_extract(respond, '$.Products')
+             WHEN 'VARCHAR' THEN CASE WHEN json_valid(json_extract_string(respond, '$.Products'))
+                                      THEN CAST(json_extract_string(respond, '$.Products') AS JSON) END
+           END
+         END AS arr
+  FROM detections)
+SELECT object_key, json_extract_string(arr, '$[0].Name') AS name,
+       json_extract_string(arr, '$[0].Parents') AS parents,
+       json_extract_string(arr, '$[0].Confidence') AS confidence_text
+FROM d WHERE json_type(arr) = 'ARRAY' AND json_type(arr, '$[0]') = 'OBJECT'
+"""
+
+CONFIDENCE_DECIMAL_SQL = f"""
+SELECT object_key, confidence_text,
+       CASE WHEN regexp_full_match(confidence_text, '[+-]?[0-9]+(\\.[0-9]+)?')
+            THEN TRY_CAST(confidence_text AS DECIMAL(38,18)) END AS confidence
+FROM ({FIRST_PRODUCT_FIELDS_SQL})
+"""
+
+CONFIDENT_DETECTIONS_SQL = f"""
+SELECT object_key, product, parents, confidence FROM (
+  SELECT object_key, name AS product, parents,
+         CASE WHEN regexp_full_match(confidence_text, '[+-]?[0-9]+(\\.[0-9]+)?')
+              THEN TRY_CAST(confidence_text AS DECIMAL(38,18)) END AS confidence
+  FROM ({FIRST_PRODUCT_FIELDS_SQL}))
+WHERE confidence > 90
+"""
+
+FILE_STEMS_SQL = """
+SELECT object_key, split_part(regexp_extract(object_key, '([^/]*)$', 1), '.', 1) AS stem FROM detections
+"""
+
+OBJECT_URLS_SQL = """
+SELECT object_key, 'https://objects.example.test/' || object_key AS url FROM detections
+"""
+
+FETCH_OBJECT_BYTES_SQL = """
+SELECT u.url, CASE WHEN b.url IS NULL THEN 'network_error' ELSE 'ok' END AS status,
+       CAST(octet_length(b.content) AS BIGINT) AS n_bytes, md5(b.content) AS md5
+FROM (SELECT DISTINCT 'https://objects.example.test/' || object_key AS url
+      FROM detections WHERE object_key IS NOT NULL) u
+LEFT JOIN blobs b ON u.url = b.url
+"""

@@ -15,27 +15,36 @@ def products_text(respond: Column) -> Column:
     return F.get_json_object(respond, "$.Products")
 
 
-def has_first_product(respond: Column) -> Column:
-    """True when ``respond`` is strict JSON whose Products array has an object as element 0.
+def products_array(doc: Column) -> Column:
+    """``Products`` of a parsed document as a variant array.
 
-    ``Products`` may be a JSON array or a string whose text is a JSON array.
-    Strictness comes from ``try_parse_json`` (double-quoted strings, complete
-    text); the lenient ``get_json_object`` is only used for extraction.
+    ``Products`` may be a JSON array or a string whose text is a JSON array;
+    the string is parsed strictly.  Anything else gives a variant without an
+    element 0.
     """
-    ptext = products_text(respond)
-    arr = F.try_parse_json(ptext)
-    first = F.try_variant_get(arr, "$[0]", "variant")
-    return (
-        F.try_parse_json(respond).isNotNull()
-        & ptext.rlike(r"^\s*\[")
-        & arr.isNotNull()
-        & F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-    )
-
-
-def first_product_field(respond: Column, field: str) -> Column:
-    """A field of ``Products[0]`` as text: strings unescaped, numbers as JSON text, null when absent."""
-    return F.get_json_object(products_text(respond), f"$[0].{field}")
+    pv = F.try_variant_get(doc, "$.Products", "variant")
+    is_array = F.try_variant_get(pv, "$[0]", "variant").isNotNull()
+    return F.when(is_array, pv).otherwise(F.try_parse_json(F.try_variant_get(pv, "$", "string")))
+
+
+def first_product(respond: Column) -> Column:
+    """Element 0 of ``Products`` as a variant, parsing ``respond`` once and strictly.
+
+    ``try_parse_json`` accepts only strict JSON (double-quoted strings,
+    complete text); navigation inside the variant needs no further parsing.
+    """
+    return F.try_variant_get(products_array(F.try_parse_json(respond)), "$[0]", "variant")
+
+
+def is_object(v: Column) -> Column:
+    """True when the variant holds a JSON object."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def field_text(v: Column, field: str) -> Column:
+    """A field of a variant object as text: strings unescaped, numbers as JSON
+    text, JSON null or a missing field as null."""
+    return F.try_variant_get(v, f"$.{field}", "string")
 
 
 def confidence_value(text: Column) -> Column:

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picforge.functions.detections import (
-    confidence_value, file_stem, first_product_field, has_first_product, object_url,
+    confidence_value, field_text, file_stem, first_product, is_object, object_url,
 )
 from picforge.functions.paths import DEFAULT_OBJECT_BASE, label_path
 from picforge.functions.regex import java_pattern, pattern_is_valid, regex_search
 from picforge.operators.files import list_files, write_files
 from picforge.operators.ranking import number_within_groups, top_per_group
 from picforge.plans.exports import export, run_paths
-from picforge.session import apply_job_settings, broadcast_if_small
+from picforge.session import apply_job_settings, broadcast_if_small, spread
 from picforge.sources.tables import read_table
 
 CONFIDENCE_THRESHOLD = 90
@@ -39,12 +39,17 @@ def _rank_order() -> list:
 
 def first_products(detections: DataFrame) -> DataFrame:
     """Detections with a first product: ``object_key, respond, name, parents, confidence_text``."""
-    r = F.col("respond")
-    return detections.where(has_first_product(r)).select(
+    # A generator yields the first product only when it is an object, so the
+    # parse runs once per row, after the rows are spread (a filter would be
+    # pushed below the repartition and parse again).
+    kept = F.filter(F.array(first_product(F.col("respond"))), is_object)
+    parsed = spread(detections).select("object_key", "respond", F.explode(kept).alias("_first"))
+    first = F.col("_first")
+    return parsed.select(
         "object_key", "respond",
-        first_product_field(r, "Name").alias("name"),
-        first_product_field(r, "Parents").alias("parents"),
-        first_product_field(r, "Confidence").alias("confidence_text"),
+        field_text(first, "Name").alias("name"),
+        field_text(first, "Parents").alias("parents"),
+        field_text(first, "Confidence").alias("confidence_text"),
     )
 
 

@@ -101,3 +101,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared work folder."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``partitions`` tasks (default: the cluster's cores).
+
+    For CPU-heavy per-row stages (JSON, HTML) over inputs that arrive in few
+    partitions, such as a small file with one row group.  Inputs that already
+    have enough partitions are returned unchanged, so at scale this adds no
+    shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

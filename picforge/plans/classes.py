@@ -39,19 +39,30 @@ EXPORT_COLUMNS = MANIFEST_COLUMNS + ["url", "status", "n_bytes"]
 
 # ---------------------------------------------------------------- builders
 
-def qualifying_classes(pics: DataFrame, more_than: int = MORE_THAN, lo: int | None = None,
-                       hi: int | None = None, equal: int | None = None) -> DataFrame:
-    """Classes with more than ``more_than`` rows; bounds are exclusive for ``hi`` and,
-    when both are given, for ``lo`` too (``lo`` alone is inclusive)."""
+def class_filter(lo: int | None = None, hi: int | None = None,
+                 equal: int | None = None) -> F.Column | None:
+    """Class predicate: ``hi`` is exclusive and, when both are given, so is ``lo``
+    (``lo`` alone is inclusive)."""
     c = F.col("stdclassid")
-    cond = None
     if equal is not None:
-        cond = c == equal
-    elif lo is not None and hi is not None:
-        cond = (c > lo) & (c < hi)
-    elif lo is not None:
-        cond = c >= lo
-    return large_groups(pics, "stdclassid", more_than, key_filter=cond)
+        return c == equal
+    if lo is not None and hi is not None:
+        return (c > lo) & (c < hi)
+    if lo is not None:
+        return c >= lo
+    return None
+
+
+def qualifying_classes(pics: DataFrame, more_than: int = MORE_THAN, lo: int | None = None,
+                       hi: int | None = None, equal: int | None = None) -> DataFrame:
+    """Classes with more than ``more_than`` rows within the class predicate."""
+    return large_groups(pics, "stdclassid", more_than, key_filter=class_filter(lo, hi, equal))
+
+
+def _in_range(pics: DataFrame, cond: F.Column | None) -> DataFrame:
+    # Rows outside the class predicate can never join a qualifying class; saying
+    # so lets the predicate reach the scan of the picture table too.
+    return pics if cond is None else pics.where(cond)
 
 
 def class_rows(pics: DataFrame, accounts: DataFrame, classes: DataFrame,
@@ -66,7 +77,8 @@ def manifest(pics: DataFrame, accounts: DataFrame, lo: int = LOWER_BOUND,
              more_than: int = MORE_THAN, exclude: str | None = EXCLUDED_CLUSTER) -> DataFrame:
     """Pictures of large classes from ``lo`` up, for live accounts outside ``exclude``."""
     classes = qualifying_classes(pics, more_than, lo=lo)
-    return class_rows(pics, accounts, classes, exclude).select(*MANIFEST_COLUMNS)
+    return class_rows(_in_range(pics, class_filter(lo)), accounts, classes, exclude).select(
+        *MANIFEST_COLUMNS)
 
 
 def positioned_classes(pics: DataFrame, lo: int, hi: int, more_than: int = MORE_THAN,
@@ -87,7 +99,8 @@ def range_manifest(pics: DataFrame, accounts: DataFrame, lo: int = RANGE[0], hi:
     classes = positioned_classes(pics, lo, hi, more_than).select(
         F.col("stdclassid").alias("_cls"), F.col("pos").alias("class_pos"))
     classes = broadcast_if_small(classes)
-    rows = pics.join(classes, pics["stdclassid"] == classes["_cls"], "inner").drop("_cls")
+    src = _in_range(pics, class_filter(lo, hi))
+    rows = src.join(classes, src["stdclassid"] == classes["_cls"], "inner").drop("_cls")
     rows = with_live_account(rows, accounts, "epid", exclude)
     rows = rows.withColumn("rel_path", label_path(F.col("stdclassid"), F.col("fileid")))
     return rows.select("stdclassid", "class_pos", "epid", "fileid", "cluster", "rel_path")
@@ -208,7 +221,8 @@ def class_url_listing(spark: SparkSession, tables_dir: str, cls: int = LISTED_CL
     """Resolved URLs of one class's pictures, any prefix kept; nothing is downloaded."""
     pics = _pics(spark, tables_dir)
     classes = qualifying_classes(pics, more_than, equal=cls).orderBy("stdclassid").limit(max_classes)
-    rows = class_rows(pics, _accounts(spark, tables_dir), classes, exclude)
+    rows = class_rows(_in_range(pics, class_filter(equal=cls)), _accounts(spark, tables_dir),
+                      classes, exclude)
     outcome = resolve(rows, read_table(spark, tables_dir, "resolver_responses")).select(
         *[F.col(k).alias(f"_r_{k}") for k in KEY], "status", "url")
     joined = rows.join(outcome, [rows[k] == outcome[f"_r_{k}"] for k in KEY], "left")

@@ -58,7 +58,7 @@ def usable_rules(rules: DataFrame) -> DataFrame:
     return rules.where(
         F.col("product").isNotNull() & F.col("class_name").isNotNull()
         & F.coalesce(pattern_is_valid(F.col("class_name")), F.lit(False))
-    ).select("cid", "product", "class_name")
+    ).select("cid", "product", "class_name", java_pattern(F.col("class_name")).alias("pattern"))
 
 
 def label(detections: DataFrame, rules: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def label(detections: DataFrame, rules: DataFrame) -> DataFrame:
     fp = first_products(detections).withColumn("confidence", confidence_value(F.col("confidence_text")))
     good = broadcast_if_small(usable_rules(rules))
     pairs = fp.join(good, (fp["name"] == good["product"])
-                    & F.regexp_like(fp["parents"], java_pattern(good["class_name"])), "inner")
+                    & F.regexp_like(fp["parents"], good["pattern"]), "inner")
     return pairs.select("object_key", "respond", "cid", good["product"].alias("product"),
                         "parents", "confidence")
 
@@ -270,10 +270,10 @@ def product_rule_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = broadcast_if_small(checked.where(
         F.col("problem").isNull() | (F.col("problem") == "matches_everything")).select(
         F.col("cid").alias("_cid"), F.col("product").alias("_product"),
-        F.col("class_name").alias("_pattern")))
+        java_pattern(F.col("class_name")).alias("_pattern")))
     fp = first_products(det)
     hits = fp.join(usable, (fp["name"] == usable["_product"])
-                   & F.regexp_like(fp["parents"], java_pattern(usable["_pattern"])), "inner")
+                   & F.regexp_like(fp["parents"], usable["_pattern"]), "inner")
     counts = hits.groupBy("_cid").agg(F.count(F.lit(1)).alias("n_labelled"))
     out = checked.join(counts, checked["cid"] == counts["_cid"], "left")
     return out.select("cid", "product", "class_name", "problem",
@@ -293,7 +293,7 @@ def detection_label_coverage(spark: SparkSession, tables_dir: str,
         "_confident", F.coalesce(F.col("confidence") > threshold, F.lit(False)))
     good = broadcast_if_small(usable_rules(rules))
     pairs = fp.join(good, F.col("_confident") & (fp["name"] == good["product"])
-                    & F.regexp_like(fp["parents"], java_pattern(good["class_name"])), "left")
+                    & F.regexp_like(fp["parents"], good["pattern"]), "left")
     per_row = pairs.groupBy("_row", "name", "_confident").agg(F.count("cid").alias("_labels"))
     return per_row.groupBy("name").agg(
         F.count(F.lit(1)).alias("n_detections"),

@@ -92,11 +92,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     cached = df.persist()
     n = cached.limit(max_rows + 1).count()
     if n <= max_rows:
+        _CACHED.append(cached)
         return F.broadcast(cached)
     cached.unpersist()
     return df
 
 
+_CACHED: list[DataFrame] = []
+
+
+def release_cached() -> None:
+    """Unpersist the sides cached by ``broadcast_if_small``.
+
+    Jobs that write their result and return it read back from storage call
+    this when done; a lost cache is only a cost, never a wrong result, since
+    cached sides are recomputed from their lineage.
+    """
+    while _CACHED:
+        _CACHED.pop().unpersist()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared work folder."""
     work_dir(df.sparkSession)

@@ -244,34 +244,36 @@ def _existing(spark: SparkSession, tables_dir: str, root: str | None) -> DataFra
 
 
 def _class_export(spark: SparkSession, tables_dir: str, m: DataFrame, purpose: str,
-                  root: str | None) -> DataFrame:
+                  root: str | None, transport=None) -> DataFrame:
     fresh_root, outcomes = run_paths(spark, purpose)
     target = root or fresh_root
+    blobs = None if transport is not None else read_table(spark, tables_dir, "blobs")
     out = export(m.select(*MANIFEST_COLUMNS), bad_input=bad_picture_input(),
-                 existing=_existing(spark, tables_dir, root),
-                 blobs=read_table(spark, tables_dir, "blobs"), root=target,
+                 existing=_existing(spark, tables_dir, root), blobs=blobs, root=target,
                  outcomes_path=outcomes,
-                 replies=read_table(spark, tables_dir, "resolver_responses"))
+                 replies=read_table(spark, tables_dir, "resolver_responses"),
+                 transport=transport)
     return out.select(*EXPORT_COLUMNS)
 
 
 def class_dataset_export(spark: SparkSession, tables_dir: str, root: str | None = None,
-                         lo: int = LOWER_BOUND) -> DataFrame:
+                         lo: int = LOWER_BOUND, transport=None) -> DataFrame:
     """Export pictures of large classes from ``lo`` up as ``class/fileid.jpg``.
 
     With ``root`` the files go there and files already under it count as
     present, so a rerun into the same root resumes an interrupted export;
-    without it a fresh folder under the work folder is used.
+    without it a fresh folder under the work folder is used.  Bytes come from
+    the ``blobs`` table, or from ``transport(url)`` on executors when given.
     """
     return _class_export(spark, tables_dir, class_manifest(spark, tables_dir, lo=lo),
-                         "class-export", root)
+                         "class-export", root, transport)
 
 
-def class_range_dataset_export(spark: SparkSession, tables_dir: str,
-                               root: str | None = None) -> DataFrame:
+def class_range_dataset_export(spark: SparkSession, tables_dir: str, root: str | None = None,
+                               transport=None) -> DataFrame:
     """Export pictures of large classes strictly between 1090 and 1890."""
     return _class_export(spark, tables_dir, class_range_manifest(spark, tables_dir),
-                         "class-range-export", root)
+                         "class-range-export", root, transport)
 
 
 def export_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,3 +72,30 @@ def test_class_export_resumes_in_same_root(spark, data_root):
     assert len(second) == len(first)
     became = Counter(r.status for r in second) - Counter(r.status for r in first)
     assert set(became) <= {"exists"}
+
+
+class StoreTransport:
+    """An in-process object store for the test: URL to bytes, missing URLs fail."""
+
+    def __init__(self, blobs: dict):
+        self.blobs = blobs
+
+    def __call__(self, url: str) -> bytes:
+        return self.blobs[url]
+
+
+def test_export_through_transport_matches_table_store(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    blobs = {b["url"]: b["content"] for b in brute.table(tables, "blobs")}
+    by_table = classes.class_range_dataset_export(spark, tables).collect()
+    root = tempfile.mkdtemp(prefix="picforge-transport-")
+    by_transport = classes.class_range_dataset_export(
+        spark, tables, root=root, transport=StoreTransport(blobs)).collect()
+    assert len(by_table) == len(by_transport)
+    ok_table = Counter((r.rel_path, r.url, r.n_bytes) for r in by_table if r.status == "ok")
+    ok_transport = Counter((r.rel_path, r.url, r.n_bytes) for r in by_transport if r.status == "ok")
+    assert ok_table == ok_transport
+    for r in by_transport:
+        if r.status == "ok":
+            with open(os.path.join(root, r.rel_path), "rb") as fh:
+                assert fh.read() == blobs[r.url]

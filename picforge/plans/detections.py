@@ -20,7 +20,7 @@ from picforge.functions.regex import java_pattern, pattern_is_valid, regex_searc
 from picforge.operators.files import list_files, write_files
 from picforge.operators.ranking import number_within_groups, top_per_group
 from picforge.plans.exports import export, run_paths
-from picforge.session import apply_job_settings, broadcast_if_small, spread
+from picforge.session import apply_job_settings, broadcast_if_small, small_side, spread
 from picforge.sources.tables import read_table
 
 CONFIDENCE_THRESHOLD = 90
@@ -180,14 +180,22 @@ def fetch_object_bytes(spark: SparkSession, tables_dir: str,
                        base: str = DEFAULT_OBJECT_BASE) -> DataFrame:
     """Size and MD5 of the stored bytes of each distinct detection object URL.
 
-    Sizes and digests are computed where the blobs are read; only they cross
-    the shuffle, never the bytes.
+    When the request set is small enough to broadcast, blobs are matched
+    where they are read and only matched ones are digested; otherwise sizes
+    and digests are computed where blobs are read.  Either way only sizes and
+    digests cross the shuffle, never the bytes.
     """
     det = read_table(spark, tables_dir, "detections")
     blobs = read_table(spark, tables_dir, "blobs")
     urls = det.select(object_url(F.col("object_key"), base).alias("url")).where(
         F.col("url").isNotNull()).distinct()
-    meta = blobs.select(F.col("url").alias("_u"), F.octet_length("content").cast("long").alias("_n"),
+    wanted, small = small_side(urls.select(F.col("url").alias("_u")))
+    if small:
+        # Blobs stream past the broadcast requests; only matched ones are digested.
+        found = blobs.join(wanted, blobs["url"] == wanted["_u"], "inner")
+    else:
+        found = blobs.withColumn("_u", F.col("url"))
+    meta = found.select("_u", F.octet_length("content").cast("long").alias("_n"),
                         F.md5("content").alias("_md5"))
     joined = urls.join(meta, urls["url"] == meta["_u"], "left")
     return joined.select(

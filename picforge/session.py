@@ -82,6 +82,17 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``broadcast_if_small`` that also says whether the side was found small."""
+    cached = df.persist()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        _CACHED.append(cached)
+        return F.broadcast(cached), True
+    cached.unpersist()
+    return df, False
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
@@ -89,13 +100,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     not an estimate.  Larger sides are returned unhinted and unpersisted; the
     join then shuffles, and adaptive execution handles skew.
     """
-    cached = df.persist()
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        _CACHED.append(cached)
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    return small_side(df, max_rows)[0]
 
 
 _CACHED: list[DataFrame] = []

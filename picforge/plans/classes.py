@@ -352,7 +352,7 @@ def dataset_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("length") == 0, 1)).alias("n_empty"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL restatements (DuckDB)
 # Plain-SQL statements of what the jobs above return, over the tables as views.
 
 CLASS_GROUP_SIZES_SQL = """

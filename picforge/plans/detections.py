@@ -311,7 +311,7 @@ def detection_label_coverage(spark: SparkSession, tables_dir: str,
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL restatements (DuckDB)
 
 FIRST_PRODUCT_FIELDS_SQL = """
 WITH d AS (

@@ -26,7 +26,7 @@ JOB_SETTINGS = {
 
 # Upper bound on rows a side may have to be broadcast.  Sides are counted
 # before the hint is applied; above the bound the join shuffles instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def apply_job_settings(spark: SparkSession) -> None:

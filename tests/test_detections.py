@@ -122,3 +122,28 @@ def test_ingest_validation(spark, tables):
         want[(d["object_key"], reason is None, reason, n)] += 1
     got = rows_of(detections.detections_ingest_validated(spark, tables))
     assert got == want, diff(got, want)
+
+
+def test_product_rule_validation(spark, tables):
+    fps = [brute.first_product(d["respond"]) for d in brute.table(tables, "detections")]
+    fps = [fp for fp in fps if fp is not None]
+    want = Counter()
+    for r in brute.table(tables, "product_class"):
+        rx = brute.compiled(r["class_name"])
+        if r["product"] is None:
+            problem = "null_product"
+        elif r["class_name"] is None:
+            problem = "null_pattern"
+        elif rx is None:
+            problem = "invalid_pattern"
+        elif r["class_name"] == "":
+            problem = "matches_everything"
+        else:
+            problem = None
+        n = 0
+        if problem in (None, "matches_everything"):
+            n = sum(1 for name, parents, _ in fps
+                    if name == r["product"] and parents is not None and rx.search(parents))
+        want[(r["cid"], r["product"], r["class_name"], problem, n)] += 1
+    got = rows_of(detections.product_rule_validation(spark, tables))
+    assert got == want, diff(got, want)

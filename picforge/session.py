@@ -74,12 +74,49 @@ def local_path(path: str) -> str:
     return path
 
 
+def is_local(path: str) -> bool:
+    """True for plain paths and ``file:`` URIs; false for other file systems."""
+    return "://" not in path or path.startswith("file:")
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the work folder for one run of a job."""
-    base = local_path(work_dir(spark))
-    path = os.path.join(base, "picforge", f"{purpose}-{uuid.uuid4().hex}")
-    os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, unique folder under the work folder for one run of a job.
+
+    Local and mounted folders are created here; on other file systems (HDFS,
+    object stores) Spark's writers create the folder with their first output.
+    """
+    base = work_dir(spark)
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    if is_local(base):
+        path = os.path.join(local_path(base), "picforge", name)
+        os.makedirs(path, exist_ok=True)
+        return path
+    return base.rstrip("/") + "/picforge/" + name
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under ``path`` (empty when it does not exist), on any file system."""
+    if is_local(path):
+        folder = local_path(path)
+        return sorted(os.listdir(folder)) if os.path.isdir(folder) else []
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system."""
+    if is_local(path):
+        return os.path.exists(local_path(path))
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:

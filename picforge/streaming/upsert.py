@@ -12,23 +12,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from picforge.session import local_path
+from picforge.session import list_names, path_exists
 
 
-def _versions(table: str) -> list[int]:
-    path = local_path(table)
-    if not os.path.isdir(path):
-        return []
+def _versions(spark: SparkSession, table: str) -> list[int]:
     found = []
-    for name in os.listdir(path):
-        if name.startswith("v=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
+    for name in list_names(spark, table):
+        if name.startswith("v=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
             found.append(int(name[2:]))
     return sorted(found)
 
 
 def current(spark: SparkSession, table: str, schema) -> DataFrame:
     """The current version of the table (empty with ``schema`` when none exists)."""
-    versions = _versions(table)
+    versions = _versions(spark, table)
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(os.path.join(table, f"v={versions[-1]:012d}"))
@@ -37,7 +34,7 @@ def current(spark: SparkSession, table: str, schema) -> DataFrame:
 def upsert(batch: DataFrame, batch_id: int, table: str, keys: list[str]) -> None:
     """Write version ``batch_id``: rows of the previous version whose key is not in ``batch``, plus ``batch``."""
     spark = batch.sparkSession
-    earlier = [v for v in _versions(table) if v < batch_id]
+    earlier = [v for v in _versions(spark, table) if v < batch_id]
     target = os.path.join(table, f"v={batch_id:012d}")
     if earlier:
         prev = spark.read.schema(batch.schema).parquet(os.path.join(table, f"v={earlier[-1]:012d}"))

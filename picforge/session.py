@@ -154,10 +154,17 @@ def release_cached() -> None:
         _CACHED.pop().unpersist()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared work folder."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    Cuts lineage like a reliable checkpoint, in one job (an eager checkpoint
+    of an uncached plan computes it twice), and fixes values such as generated
+    row ids for every later use, also after a lost executor.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose) + "/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:

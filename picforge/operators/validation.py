@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from picforge.functions.detections import products_text
-from picforge.operators.ranking import number_within_groups
+from picforge.session import materialize
 
 
 def first_reason(checks: list[tuple[str, Column]]) -> Column:
@@ -50,11 +50,19 @@ def validate_pictures(pics: DataFrame) -> DataFrame:
 
     Reasons in order: null_epid, null_class, null_fileid, unsafe_fileid (empty,
     or holding '/', '\\' or '..'), repeat (of identical rows, all but one).
-    Repeats are found by numbering identical rows over range partitions, so a
-    row repeated a billion times is still spread over many tasks.
+    Rows get ids once (a written table), the smallest id of each group of
+    identical rows is found by partial aggregation, and the join back marks
+    the others as repeats; a group repeated a billion times is a skewed join
+    key, which adaptive execution splits.
     """
-    key = F.struct("epid", "fileid", "stdclassid")
-    numbered = number_within_groups(pics.withColumn("_same", key), "_same", [], seq="_copy")
+    cols = ["epid", "fileid", "stdclassid"]
+    ided = materialize(pics.select(*cols).withColumn("_row_id", F.monotonically_increasing_id()),
+                       "picture-rows")
+    firsts = ided.groupBy(*cols).agg(F.min("_row_id").alias("_first")).select(
+        *[F.col(c).alias(f"_f_{c}") for c in cols], "_first")
+    cond = [ided[c].eqNullSafe(firsts[f"_f_{c}"]) for c in cols]
+    numbered = ided.join(firsts, cond, "inner").withColumn(
+        "_copy", F.when(F.col("_row_id") == F.col("_first"), 1).otherwise(2))
     fid = F.col("fileid")
     checked = with_reason(numbered, [
         ("null_epid", F.col("epid").isNull()),

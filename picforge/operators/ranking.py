@@ -5,10 +5,11 @@
 a per-group limit before the shuffle, so a hot group sends at most k rows per
 map task.
 
-``number_within_groups`` numbers *every* row of each group without sending a
-group to one task: rows are range-partitioned on (group, order), each task
+``number_within_groups`` numbers *every* row of each group.  Groups small
+enough for one task use a plain window; when a group is hot,
+``spread_numbering`` range-partitions rows on (group, order), each task
 numbers its slice, and per-slice counts (one row per partition and group) give
-each slice's offset.  A group holding a third of all rows is then spread over
+each slice's offset, so a group holding a third of all rows is spread over
 many tasks.
 """
 
@@ -27,13 +28,30 @@ def top_per_group(df: DataFrame, key: str, order: list[Column], k: int,
     return df.withColumn(seq, F.row_number().over(w)).where(F.col(seq) <= k)
 
 
+# Largest group a single task numbers with a plain window; above it the group
+# is spread over range partitions.
+SINGLE_TASK_GROUP_ROWS = 5_000_000
+
+
 def number_within_groups(df: DataFrame, key: str, order: list[Column], seq: str = "seq",
-                         partitions: int | None = None) -> DataFrame:
+                         partitions: int | None = None,
+                         single_task_rows: int = SINGLE_TASK_GROUP_ROWS) -> DataFrame:
     """Add a 1-based position of each row within its ``key`` group, in ``order``.
 
-    Equal to ``row_number() over (partition by key order by ...)`` but
-    distributed over range partitions instead of one task per group.
+    Equal to ``row_number() over (partition by key order by ...)``.  The
+    largest group is measured first (a partial aggregation); when every group
+    fits ``single_task_rows`` the window runs as is, otherwise the rows are
+    numbered over range partitions so no task holds a hot group.
     """
+    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= single_task_rows:
+        return df.withColumn(seq, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return spread_numbering(df, key, order, seq, partitions)
+
+
+def spread_numbering(df: DataFrame, key: str, order: list[Column], seq: str = "seq",
+                     partitions: int | None = None) -> DataFrame:
+    """``number_within_groups`` over range partitions, for groups too large for one task."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(key).asc_nulls_first(), *order]

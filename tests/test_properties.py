@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from picforge.operators.ranking import number_within_groups, top_per_group
+from picforge.operators.ranking import number_within_groups, spread_numbering, top_per_group
 from picforge.plans import classes, detections, tenants
 from tests import brute
 from tests.compare import rows_of
@@ -35,8 +35,12 @@ def _python_numbering(df):
 def test_numbering_is_partition_independent(spark, parts):
     df = _skewed(spark)
     order = [F.col("v").desc_nulls_last(), F.col("k").asc()]
-    got = number_within_groups(df, "g", order, partitions=parts).select("g", "v", "k", "seq")
-    assert rows_of(got) == _python_numbering(df)
+    spread = spread_numbering(df, "g", order, partitions=parts).select("g", "v", "k", "seq")
+    assert rows_of(spread) == _python_numbering(df)
+    forced = number_within_groups(df, "g", order, partitions=parts, single_task_rows=100)
+    assert rows_of(forced.select("g", "v", "k", "seq")) == _python_numbering(df)
+    plain = number_within_groups(df, "g", order).select("g", "v", "k", "seq")
+    assert rows_of(plain) == _python_numbering(df)
 
 
 @pytest.mark.parametrize("k", [1, 50, 10_000])

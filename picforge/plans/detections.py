@@ -292,22 +292,27 @@ def detection_label_coverage(spark: SparkSession, tables_dir: str,
                              threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Per product name: detections, confident ones, labelled ones and labels given.
 
-    One pass: each detection meets the broadcast rules in a left join, labels
-    are counted per detection, then per name.
+    Identical detections are counted once with their multiplicity (partial
+    aggregation, so a detection repeated many times costs nothing extra);
+    labels are found per distinct detection against the broadcast rules and
+    weighted by that multiplicity.
     """
     det, rules = _tables(spark, tables_dir)
     fp = first_products(det).withColumn("confidence", confidence_value(F.col("confidence_text")))
-    fp = fp.withColumn("_row", F.monotonically_increasing_id()).withColumn(
-        "_confident", F.coalesce(F.col("confidence") > threshold, F.lit(False)))
+    fp = fp.withColumn("_confident", F.coalesce(F.col("confidence") > threshold, F.lit(False)))
+    distinct = fp.groupBy("object_key", "respond", "name", "parents", "_confident").agg(
+        F.count(F.lit(1)).alias("_copies"))
     good = broadcast_if_small(usable_rules(rules))
-    pairs = fp.join(good, F.col("_confident") & (fp["name"] == good["product"])
-                    & F.regexp_like(fp["parents"], good["pattern"]), "left")
-    per_row = pairs.groupBy("_row", "name", "_confident").agg(F.count("cid").alias("_labels"))
-    return per_row.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n_detections"),
-        F.count(F.when(F.col("_confident"), 1)).alias("n_confident"),
-        F.count(F.when(F.col("_labels") > 0, 1)).alias("n_labelled"),
-        F.coalesce(F.sum("_labels"), F.lit(0)).cast("long").alias("n_labels"),
+    pairs = distinct.join(good, F.col("_confident") & (distinct["name"] == good["product"])
+                          & F.regexp_like(distinct["parents"], good["pattern"]), "left")
+    per_detection = pairs.groupBy("object_key", "respond", "name", "_confident", "_copies").agg(
+        F.count("cid").alias("_labels"))
+    m = F.col("_copies")
+    return per_detection.groupBy("name").agg(
+        F.sum(m).cast("long").alias("n_detections"),
+        F.coalesce(F.sum(F.when(F.col("_confident"), m)), F.lit(0)).cast("long").alias("n_confident"),
+        F.coalesce(F.sum(F.when(F.col("_labels") > 0, m)), F.lit(0)).cast("long").alias("n_labelled"),
+        F.coalesce(F.sum(m * F.col("_labels")), F.lit(0)).cast("long").alias("n_labels"),
     )
 
 

@@ -10,11 +10,6 @@ _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 CONFIDENCE_TYPE = "decimal(38,18)"
 
 
-def products_text(respond: Column) -> Column:
-    """Text of ``Products``: the array's JSON text, or the content of a string holding one."""
-    return F.get_json_object(respond, "$.Products")
-
-
 def products_array(doc: Column) -> Column:
     """``Products`` of a parsed document as a variant array.
 

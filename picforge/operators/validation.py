@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from picforge.functions.detections import products_text
-from picforge.session import materialize
+from picforge.functions.detections import products_array
+from picforge.session import materialize, spread
 
 
 def first_reason(checks: list[tuple[str, Column]]) -> Column:
@@ -34,15 +34,18 @@ def validate_detections(detections: DataFrame) -> DataFrame:
     no_products (Products missing, or neither an array nor a string holding one).
     """
     r = F.col("respond")
-    ptext = products_text(r)
-    is_array = ptext.rlike(r"^\s*\[") & F.try_parse_json(ptext).isNotNull()
-    checked = with_reason(detections, [
+    doc = F.try_parse_json(r)
+    parsed = spread(detections).select(
+        "object_key", "respond", doc.isNotNull().alias("_json"),
+        F.try_variant_get(products_array(doc), "$", "array<variant>").alias("_products"))
+    checked = with_reason(parsed, [
         ("null_key", F.col("object_key").isNull()),
         ("null_respond", r.isNull()),
-        ("bad_json", F.try_parse_json(r).isNull()),
-        ("no_products", ~F.coalesce(is_array, F.lit(False))),
+        ("bad_json", ~F.col("_json")),
+        ("no_products", F.col("_products").isNull()),
     ])
-    return checked.withColumn("n_products", F.when(F.col("valid"), F.json_array_length(ptext)))
+    return checked.withColumn(
+        "n_products", F.when(F.col("valid"), F.size("_products"))).drop("_json", "_products")
 
 
 def validate_pictures(pics: DataFrame) -> DataFrame:

@@ -330,12 +330,13 @@ def picture_rows_validation(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Validate class pictures before export: clean rows and a quarantine with reasons."""
     checked = validate_pictures(_pics(spark, tables_dir))
-    target = out_dir or new_run_dir(spark, "picture-validation")
-    checked.write.mode("errorifexists").parquet(os.path.join(target, "checked"))
-    written = spark.read.parquet(os.path.join(target, "checked"))
-    written.where("valid").drop("valid", "reason").write.parquet(os.path.join(target, "clean"))
-    written.where("not valid").write.parquet(os.path.join(target, "quarantine"))
-    return written
+    target = os.path.join(out_dir or new_run_dir(spark, "picture-validation"), "rows")
+    # One job writes both outputs: valid=true holds the clean rows, valid=false
+    # the quarantine with its reasons.
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(target)
+    written = spark.read.parquet(target)
+    return written.select("epid", "fileid", "stdclassid", F.col("valid").cast("boolean").alias("valid"),
+                          "reason")
 
 
 def accounts_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -249,19 +249,21 @@ def detections_ingest_validated(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Validate raw detections: clean rows and a quarantine with a reason.
 
-    Writes ``clean`` and ``quarantine`` tables under ``out_dir`` and returns
-    one validation row per input row.
+    Writes one table partitioned by ``valid`` under ``out_dir`` (clean rows in
+    ``valid=true``, quarantined rows with their reason in ``valid=false``) and
+    returns one validation row per input row.
     """
     from picforge.operators.validation import validate_detections
     from picforge.session import new_run_dir
     det = read_table(spark, tables_dir, "detections")
     checked = validate_detections(det)
-    target = out_dir or new_run_dir(spark, "detections-ingest")
-    checked.where("valid").drop("reason").write.mode("errorifexists").parquet(f"{target}/clean")
-    checked.where("not valid").write.mode("errorifexists").parquet(f"{target}/quarantine")
-    clean = spark.read.parquet(f"{target}/clean").withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(f"{target}/quarantine")
-    return clean.unionByName(bad).select("object_key", "valid", "reason", "n_products")
+    target = (out_dir or new_run_dir(spark, "detections-ingest")) + "/detections"
+    # One job writes both outputs: valid=true holds the clean detections,
+    # valid=false the quarantine with its reasons.
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(target)
+    written = spark.read.parquet(target)
+    return written.select("object_key", F.col("valid").cast("boolean").alias("valid"), "reason",
+                          "n_products")
 
 
 def product_rule_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -239,7 +239,8 @@ def missing_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _existing(spark: SparkSession, tables_dir: str, root: str | None) -> DataFrame:
     existing = read_table(spark, tables_dir, "existing_files").select("rel_path")
     if root is not None and os.path.isdir(root):
-        existing = existing.unionByName(list_files(spark, root).select("rel_path")).distinct()
+        on_disk = list_files(spark, root, digest=False).select("rel_path")
+        existing = existing.unionByName(on_disk).distinct()
     return existing
 
 

@@ -99,3 +99,14 @@ def test_export_through_transport_matches_table_store(spark, data_root):
         if r.status == "ok":
             with open(os.path.join(root, r.rel_path), "rb") as fh:
                 assert fh.read() == blobs[r.url]
+
+
+def test_listing_without_digest(spark):
+    root = tempfile.mkdtemp(prefix="picforge-names-")
+    assert write_one(root, "7/a.jpg", b"abc") == "ok"
+    assert write_one(root, "7/empty.jpg", b"") == "ok"
+    assert write_one(root, "8/b.jpg", b"xy") == "ok"
+    got = sorted(tuple(r) for r in list_files(spark, root, digest=False).collect())
+    assert got == [("7/a.jpg", 3), ("7/empty.jpg", 0), ("8/b.jpg", 2)]
+    full = {r.rel_path: (r.n_bytes, r.md5) for r in list_files(spark, root).collect()}
+    assert full["7/empty.jpg"] == (0, hashlib.md5(b"").hexdigest())

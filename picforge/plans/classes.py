@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from picforge.functions.paths import DEFAULT_RESOLVER_BASE, label_path, unsafe_name
-from picforge.operators.files import list_files
 from picforge.operators.resolve import KEY, request_urls, resolve, split_failures
 from picforge.operators.selection import (
     EXCLUDED_CLUSTER, excluding_cluster, group_sizes, label_of_path, large_groups, missing_files,
     rows_of_groups, with_live_account,
 )
 from picforge.operators.validation import validate_accounts, validate_pictures
-from picforge.plans.exports import export, run_paths
+from picforge.plans.exports import export, present_paths, run_paths
 from picforge.plans.replies import resolve_sql
 from picforge.session import apply_job_settings, broadcast_if_small, new_run_dir
 from picforge.sources.tables import read_table
@@ -236,21 +235,14 @@ def missing_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_files(m, read_table(spark, tables_dir, "existing_files"))
 
 
-def _existing(spark: SparkSession, tables_dir: str, root: str | None) -> DataFrame:
-    existing = read_table(spark, tables_dir, "existing_files").select("rel_path")
-    if root is not None and os.path.isdir(root):
-        on_disk = list_files(spark, root, digest=False).select("rel_path")
-        existing = existing.unionByName(on_disk).distinct()
-    return existing
-
-
 def _class_export(spark: SparkSession, tables_dir: str, m: DataFrame, purpose: str,
                   root: str | None, transport=None) -> DataFrame:
     fresh_root, outcomes = run_paths(spark, purpose)
     target = root or fresh_root
     blobs = None if transport is not None else read_table(spark, tables_dir, "blobs")
     out = export(m.select(*MANIFEST_COLUMNS), bad_input=bad_picture_input(),
-                 existing=_existing(spark, tables_dir, root), blobs=blobs, root=target,
+                 existing=present_paths(spark, read_table(spark, tables_dir, "existing_files"), root),
+                 blobs=blobs, root=target,
                  outcomes_path=outcomes,
                  replies=read_table(spark, tables_dir, "resolver_responses"),
                  transport=transport)

@@ -19,7 +19,7 @@ from picforge.functions.paths import DEFAULT_OBJECT_BASE, label_path
 from picforge.functions.regex import java_pattern, pattern_is_valid, regex_search
 from picforge.operators.files import list_files, write_files
 from picforge.operators.ranking import number_within_groups, top_per_group
-from picforge.plans.exports import export, run_paths
+from picforge.plans.exports import export, present_paths, run_paths
 from picforge.session import apply_job_settings, broadcast_if_small, small_side, spread
 from picforge.sources.tables import read_table
 
@@ -229,18 +229,24 @@ def write_label_files(spark: SparkSession, tables_dir: str, base: str = DEFAULT_
 
 
 def detection_dataset_export(spark: SparkSession, tables_dir: str, limit: int | None = TASK_CAP,
-                             base: str = DEFAULT_OBJECT_BASE) -> DataFrame:
-    """Export the best detections per class as ``cid/stem.jpg``, skipping existing files."""
+                             base: str = DEFAULT_OBJECT_BASE, root: str | None = None) -> DataFrame:
+    """Export the best detections per class as ``cid/stem.jpg``, skipping existing files.
+
+    ``limit`` keeps the first rows in (cid, seq) order (None keeps all).  With
+    ``root`` the files go there and files already under it count as present.
+    """
     det, rules = _tables(spark, tables_dir)
     m = manifest(det, rules)
     if limit is not None:
         m = m.orderBy("cid", "seq").limit(limit)
     m = m.select("cid", "seq", "object_key", "rel_path", "stem")
-    root, outcomes = run_paths(spark, "detection-export")
+    fresh_root, outcomes = run_paths(spark, "detection-export")
     url = object_url(F.col("object_key"), base)
     bad = F.col("object_key").isNull() | (F.col("stem") == "")
-    out = export(m, bad_input=bad, existing=read_table(spark, tables_dir, "existing_files"),
-                 blobs=read_table(spark, tables_dir, "blobs"), root=root, outcomes_path=outcomes,
+    existing = present_paths(spark, read_table(spark, tables_dir, "existing_files"), root)
+    out = export(m, bad_input=bad, existing=existing,
+                 blobs=read_table(spark, tables_dir, "blobs"), root=root or fresh_root,
+                 outcomes_path=outcomes,
                  url=url, winner_order=["_url", "cid", "seq"], require_http=False)
     return out.select("cid", "seq", "object_key", "rel_path", "url", "status", "n_bytes")
 

@@ -110,3 +110,12 @@ def test_listing_without_digest(spark):
     assert got == [("7/a.jpg", 3), ("7/empty.jpg", 0), ("8/b.jpg", 2)]
     full = {r.rel_path: (r.n_bytes, r.md5) for r in list_files(spark, root).collect()}
     assert full["7/empty.jpg"] == (0, hashlib.md5(b"").hexdigest())
+
+
+def test_detection_export_resumes_in_same_root(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    root = tempfile.mkdtemp(prefix="picforge-detections-")
+    first = detections.detection_dataset_export(spark, tables, limit=None, root=root).collect()
+    assert [r for r in first if r.status == "ok"]
+    again = detections.detection_dataset_export(spark, tables, limit=None, root=root).collect()
+    assert not [r for r in again if r.status == "ok"]

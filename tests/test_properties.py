@@ -129,3 +129,16 @@ def test_detection_export_statuses(spark, data_root):
         want[(cid, seq, key, path, url, status, len(blobs[url]) if status == "ok" else None)] += 1
     got = rows_of(detections.detection_dataset_export(spark, tables))
     assert got == want
+
+
+def test_export_outcomes_do_not_depend_on_partitioning(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        three = rows_of(classes.class_range_dataset_export(spark, tables))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        thirteen = rows_of(classes.class_range_dataset_export(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert three == thirteen

@@ -251,6 +251,15 @@ def detection_dataset_export(spark: SparkSession, tables_dir: str, limit: int |
     return out.select("cid", "seq", "object_key", "rel_path", "url", "status", "n_bytes")
 
 
+def detection_export_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of the full detection export (no per-run cap) per label class and status,
+    with bytes written: how much of each class's top-k set is on disk or failing."""
+    out = detection_dataset_export(spark, tables_dir, limit=None)
+    return out.groupBy("cid", "status").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("long").alias("n_bytes"))
+
+
 def detections_ingest_validated(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Validate raw detections: clean rows and a quarantine with a reason.

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from picforge.functions.paths import DEFAULT_RESOLVER_BASE, resolver_url
-from picforge.functions.replies import BAD_INPUT, NETWORK_ERROR, first_url, reply_status
-from picforge.session import spread
+from picforge.functions.replies import BAD_INPUT, first_url, reply_status
+from picforge.session import small_side, spread
 
 KEY = ["cluster", "epid", "fileid"]
 
@@ -49,21 +49,22 @@ def resolve(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Resolve distinct request keys: ``(cluster, epid, fileid, status, url)``.
 
     ``bad_input`` when a key part is null, ``network_error`` when there is no
-    reply or its body is null, then the reply's own status.
+    reply or its body is null, then the reply's own status.  Replies are first
+    cut to the requested keys (a broadcast semi-join when the key set is
+    counted small), and only the replies in force for requested keys are
+    parsed.
     """
     keys = requests.select(*KEY).distinct()
-    answered = classify_replies(latest_replies(replies)).select(*KEY, "status", "url")
-    joined = keys.join(answered.withColumnRenamed("status", "_reply_status"),
-                       [keys[k] == answered[k] for k in KEY], "left")
-    joined = joined.select(*[keys[k] for k in KEY], "_reply_status", answered["url"])
+    wanted, small = small_side(keys.where(F.col("cluster").isNotNull() & F.col("epid").isNotNull()
+                                          & F.col("fileid").isNotNull()))
+    source = replies.join(wanted, KEY, "left_semi") if small else replies
+    latest = latest_replies(source).select(*[F.col(k).alias(f"_l_{k}") for k in KEY], "body")
+    joined = keys.join(latest, [keys[k] == latest[f"_l_{k}"] for k in KEY], "left")
+    classified = classify_replies(joined.select(*KEY, "body"))
     null_part = F.col("cluster").isNull() | F.col("epid").isNull() | F.col("fileid").isNull()
-    status = (
-        F.when(null_part, F.lit(BAD_INPUT))
-        .when(F.col("_reply_status").isNull(), F.lit(NETWORK_ERROR))
-        .otherwise(F.col("_reply_status"))
-    )
-    return joined.select(*KEY, status.alias("status"),
-                         F.when(status == "ok", F.col("url")).alias("url"))
+    status = F.when(null_part, F.lit(BAD_INPUT)).otherwise(F.col("status"))
+    return classified.select(*KEY, status.alias("status"),
+                             F.when(status == "ok", F.col("url")).alias("url"))
 
 
 def split_failures(outcomes: DataFrame, status: str = "status") -> DataFrame:

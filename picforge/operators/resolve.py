@@ -19,14 +19,14 @@ from pyspark.sql import types as T
 
 from picforge.functions.paths import DEFAULT_RESOLVER_BASE, resolver_url
 from picforge.functions.replies import BAD_INPUT, first_url, reply_status
-from picforge.session import small_side, spread
+from picforge.session import small_side
 
 KEY = ["cluster", "epid", "fileid"]
 
 
 def classify_replies(replies: DataFrame, body: str = "body") -> DataFrame:
     """Add ``status`` and ``url`` (url only for ok) for each reply body."""
-    with_url = spread(replies).withColumn("_url", first_url(F.col(body)))
+    with_url = replies.withColumn("_url", first_url(F.col(body)))
     return with_url.withColumn("status", reply_status(F.col(body), F.col("_url"))).withColumn(
         "url", F.when(F.col("status") == "ok", F.col("_url"))
     ).drop("_url")

@@ -38,7 +38,11 @@ def _rank_order() -> list:
 # ---------------------------------------------------------------- builders
 
 def first_products(detections: DataFrame) -> DataFrame:
-    """Detections with a first product: ``object_key, respond, name, parents, confidence_text``."""
+    """Detections with a first product: ``object_key, respond, name, parents, confidence_text``.
+
+    ``detections`` is the table as read from files; it is spread over all
+    cores first when it arrives in few partitions (see ``session.spread``).
+    """
     # A generator yields the first product only when it is an object, so the
     # parse runs once per row, after the rows are spread (a filter would be
     # pushed below the repartition and parse again).

@@ -170,10 +170,12 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``partitions`` tasks (default: the cluster's cores).
 
-    For CPU-heavy per-row stages (JSON, HTML) over inputs that arrive in few
-    partitions, such as a small file with one row group.  Inputs that already
-    have enough partitions are returned unchanged, so at scale this adds no
-    shuffle.
+    For CPU-heavy per-row stages (JSON, HTML) over inputs read straight from
+    files that arrive in few partitions, such as a small file with one row
+    group.  Inputs that already have enough partitions are returned unchanged,
+    so at scale this adds no shuffle.  Call it only on DataFrames without a
+    shuffle in their plan: counting partitions after a shuffle makes adaptive
+    execution run the stages before it.
     """
     if df.isStreaming:
         return df

@@ -56,10 +56,8 @@ def work_dir(spark: SparkSession) -> str:
     if existing:
         return existing
     if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="picforge-work-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        sc.setCheckpointDir(folder)
-        return folder
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="picforge-work-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: set it to a folder every executor can reach"
     )

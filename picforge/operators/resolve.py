@@ -90,8 +90,9 @@ def request_urls(requests: DataFrame, base: str = DEFAULT_RESOLVER_BASE) -> Data
     )
 
 
-def _paced_calls(transport: Callable[[str], str | None], pause_every: int,
-                 pause_s: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _paced_calls(transport: Callable[[str], str | None], pause_every: int, pause_s: float,
+                 sleep: Callable[[float], None] = time.sleep,
+                 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done = 0
         for pdf in batches:
@@ -106,7 +107,7 @@ def _paced_calls(transport: Callable[[str], str | None], pause_every: int,
                         body = None
                     done += 1
                     if pause_every and done % pause_every == 0:
-                        time.sleep(pause_s)
+                        sleep(pause_s)
                 bodies.append(body)
                 stamps.append(pd.Timestamp.now(tz="UTC").tz_localize(None))
             out = pdf.drop(columns=["request_url"])

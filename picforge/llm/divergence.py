@@ -48,8 +48,8 @@ COUNTED = len(CLASSES) - 1
 COMMON_WORDS = 100
 # Documents shorter than this are not compared: their histograms are too coarse.
 LEAST_CHARS, LEAST_WORDS = 200, 50
-# Greatest Jensen-Shannon distances (0 to 1) from the nearest language.
-CLASS_DISTANCE, WORD_DISTANCE = 0.25, 0.62
+# Greatest sum of both Jensen-Shannon distances (each 0 to 1) from the nearest language.
+DISTANCE_LIMIT = 0.66
 
 
 class References(NamedTuple):
@@ -156,14 +156,13 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def with_quality(docs: DataFrame, references: References, text: str = "text",
-                 class_distance: float = CLASS_DISTANCE,
-                 word_distance: float = WORD_DISTANCE) -> DataFrame:
+                 distance_limit: float = DISTANCE_LIMIT) -> DataFrame:
     """Judge each whole text; adds counts, distances, ``base_failed`` and ``kept``.
 
     A text fails at once with under 50 words or if more than half of its
     words lie in repeated windows of three.  Others are kept if the histogram
-    of their character classes and that of their common words are both near
-    those of some language.  Texts under the least length are not compared.
+    of their character classes and that of their common words are, taken
+    together, near those of some language.  Texts under the least length are not compared.
     A null text has no words; repeated rows are judged alike.
     """
     fields = [T.StructField(name, T.LongType()) for name in MEASURES] + [
@@ -194,8 +193,8 @@ def with_quality(docs: DataFrame, references: References, text: str = "text",
                               if len(texts) else [[]] * len(fields))
 
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    near = ((F.coalesce("class_distance", F.lit(0.0)) <= class_distance)
-            & (F.coalesce("word_distance", F.lit(0.0)) <= word_distance))
+    near = F.coalesce(F.col("class_distance") + F.col("word_distance"),
+                      F.lit(0.0)) <= distance_limit
     return (map_column(docs, text, fields, start, drop=["base_failed", "kept"])
             .withColumn("base_failed", failed).withColumn("kept", ~failed & near))
 

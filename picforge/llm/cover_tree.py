@@ -139,11 +139,11 @@ def nearest_by_product(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS,
     blocks = max(1, math.ceil(usual["n"] / data_block))
     groups = max(1, math.ceil(usual["asking"] / query_block))
     place = F.xxhash64("id", "v")
-    held = rows.select("id", "v", F.pmod(place, F.lit(blocks)).alias("block"),
+    held = rows.select("id", "v", F.pmod(place, F.lit(blocks)).cast("int").alias("block"),
                        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
     asked = rows.where("asks").select(
         "id", "v", F.pmod(place, F.lit(groups)).cast("int").alias("group"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long").alias("block"))
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def matrix(table: pa.Table) -> np.ndarray:
         values = table["v"].combine_chunks().flatten().to_numpy()

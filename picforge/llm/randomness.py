@@ -207,8 +207,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by known shape, all places, and their digest."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     found = with_secret_spans(docs, keep_text=False)
-    count = {f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind))
-             .cast("long") for kind in KINDS}
+    kinds = F.transform("spans", lambda s: s["kind"])
+    count = {f"n_{kind}": (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long")
+             for kind in KINDS}
     known = F.filter("spans", lambda s: s["kind"] != RANDOM)
     return found.select("doc_id", *[c.alias(name) for name, c in count.items()],
                         F.sha2(listed(known), 256).alias("base_sha256"),

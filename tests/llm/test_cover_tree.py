@@ -45,5 +45,5 @@ def test_clustered_data_is_pruned(monkeypatch):
     compared = []
     partition = np.partition
     monkeypatch.setattr(np, "partition", lambda a, *r, **k: compared.append(a.size) or partition(a, *r, **k))
-    cover_tree.best_products(data[::20], np.arange(0, 2000, 20), data, np.arange(2000), 5)
-    assert sum(compared) < 0.5 * 100 * 2000
+    cover_tree.best_products(data, np.arange(2000), data, np.arange(2000), 5)
+    assert sum(compared) < 0.25 * 2000 * 2000

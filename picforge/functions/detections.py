@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from picforge.functions.strict_json import parse_whole
+
 # A decimal literal: optional sign, digits, optional fraction.
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 CONFIDENCE_TYPE = "decimal(38,18)"
@@ -19,16 +21,16 @@ def products_array(doc: Column) -> Column:
     """
     pv = F.try_variant_get(doc, "$.Products", "variant")
     is_array = F.try_variant_get(pv, "$[0]", "variant").isNotNull()
-    return F.when(is_array, pv).otherwise(F.try_parse_json(F.try_variant_get(pv, "$", "string")))
+    return F.when(is_array, pv).otherwise(parse_whole(F.try_variant_get(pv, "$", "string")))
 
 
 def first_product(respond: Column) -> Column:
     """Element 0 of ``Products`` as a variant, parsing ``respond`` once and strictly.
 
-    ``try_parse_json`` accepts only strict JSON (double-quoted strings,
-    complete text); navigation inside the variant needs no further parsing.
+    Only strict JSON counts (double-quoted strings, nothing after the value);
+    navigation inside the variant needs no further parsing.
     """
-    return F.try_variant_get(products_array(F.try_parse_json(respond)), "$[0]", "variant")
+    return F.try_variant_get(products_array(parse_whole(respond)), "$[0]", "variant")
 
 
 def is_object(v: Column) -> Column:

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from picforge.functions.strict_json import parse_whole
+
 OK = "ok"
 NETWORK_ERROR = "network_error"
 NO_URL = "no_url"
@@ -43,7 +45,7 @@ def _first_map_value(json_text: Column) -> Column:
 
 def first_url(body: Column) -> Column:
     """The first URL of a strict-JSON reply, or null when the payload has none."""
-    doc = F.try_parse_json(body)
+    doc = parse_whole(body)
     url_v = F.try_variant_get(doc, "$.data.url", "variant")
     kind = _kind(url_v)
     e0 = F.try_variant_get(url_v, "$[0]", "variant")

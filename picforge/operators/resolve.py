@@ -51,20 +51,19 @@ def resolve(requests: DataFrame, replies: DataFrame, cut_replies: bool = True) -
     ``bad_input`` when a key part is null, ``network_error`` when there is no
     reply or its body is null, then the reply's own status.  Only the replies
     in force for requested keys are parsed.  With ``cut_replies`` the key set
-    is counted (and cached); when small, replies are first cut to the
+    is written once and measured; when small, replies are first cut to the
     requested keys by a broadcast semi-join, so the reply history is never
     reduced as a whole.  Callers whose requests are expensive to compute a
-    second time and are not cached may turn it off.
+    second time may turn it off.
     """
     keys = requests.select(*KEY).distinct()
     source = replies
     if cut_replies:
-        cached, small = small_side(keys)
+        keys, small = small_side(keys)
         if small:
-            keys = cached
             known = (F.col("cluster").isNotNull() & F.col("epid").isNotNull()
                      & F.col("fileid").isNotNull())
-            source = replies.join(cached.where(known), KEY, "left_semi")
+            source = replies.join(keys.where(known), KEY, "left_semi")
     latest = latest_replies(source).select(*[F.col(k).alias(f"_l_{k}") for k in KEY], "body")
     joined = keys.join(latest, [keys[k] == latest[f"_l_{k}"] for k in KEY], "left")
     classified = classify_replies(joined.select(*KEY, "body"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from picforge.functions.strict_json import parse_whole
+
 from picforge.functions.detections import products_array
 from picforge.session import materialize, spread
 
@@ -34,7 +36,7 @@ def validate_detections(detections: DataFrame) -> DataFrame:
     no_products (Products missing, or neither an array nor a string holding one).
     """
     r = F.col("respond")
-    doc = F.try_parse_json(r)
+    doc = parse_whole(r)
     parsed = spread(detections).select(
         "object_key", "respond", doc.isNotNull().alias("_json"),
         F.try_variant_get(products_array(doc), "$", "array<variant>").alias("_products"))

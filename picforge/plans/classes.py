@@ -49,6 +49,8 @@ def class_filter(lo: int | None = None, hi: int | None = None,
         return (c > lo) & (c < hi)
     if lo is not None:
         return c >= lo
+    if hi is not None:
+        return c < hi
     return None
 
 

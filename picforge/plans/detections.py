@@ -233,11 +233,13 @@ def write_label_files(spark: SparkSession, tables_dir: str, base: str = DEFAULT_
 
 
 def detection_dataset_export(spark: SparkSession, tables_dir: str, limit: int | None = TASK_CAP,
-                             base: str = DEFAULT_OBJECT_BASE, root: str | None = None) -> DataFrame:
+                             base: str = DEFAULT_OBJECT_BASE, root: str | None = None,
+                             transport=None) -> DataFrame:
     """Export the best detections per class as ``cid/stem.jpg``, skipping existing files.
 
     ``limit`` keeps the first rows in (cid, seq) order (None keeps all).  With
     ``root`` the files go there and files already under it count as present.
+    Bytes come from ``blobs``, or from ``transport(url)`` on executors when given.
     """
     det, rules = _tables(spark, tables_dir)
     m = manifest(det, rules)
@@ -249,8 +251,8 @@ def detection_dataset_export(spark: SparkSession, tables_dir: str, limit: int |
     bad = F.col("object_key").isNull() | (F.col("stem") == "")
     existing = present_paths(spark, read_table(spark, tables_dir, "existing_files"), root)
     out = export(m, bad_input=bad, existing=existing,
-                 blobs=read_table(spark, tables_dir, "blobs"), root=root or fresh_root,
-                 outcomes_path=outcomes,
+                 blobs=None if transport else read_table(spark, tables_dir, "blobs"),
+                 root=root or fresh_root, outcomes_path=outcomes, transport=transport,
                  url=url, winner_order=["_url", "cid", "seq"], require_http=False)
     return out.select("cid", "seq", "object_key", "rel_path", "url", "status", "n_bytes")
 

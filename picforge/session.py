@@ -22,11 +22,14 @@ JOB_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     # Runtime bloom filters prune the large side of selective joins before shuffling.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # JSON objects may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Upper bound on rows a side may have to be broadcast.  Sides are counted
 # before the hint is applied; above the bound the join shuffles instead.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def apply_job_settings(spark: SparkSession) -> None:
@@ -72,9 +75,16 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local(path: str) -> bool:
-    """True for plain paths and ``file:`` URIs; false for other file systems."""
-    return "://" not in path or path.startswith("file:")
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark's readers and writers resolve it: without a scheme it
+    belongs to the default file system, which need not be the local one."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return str(fs.makeQualified(hpath).toString())
+
+
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether Spark would look for ``path`` on local or mounted disks."""
+    return qualified(spark, path).startswith("file:")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
@@ -85,7 +95,7 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """
     base = work_dir(spark)
     name = f"{purpose}-{uuid.uuid4().hex}"
-    if is_local(base):
+    if is_local(spark, base):
         path = os.path.join(local_path(base), "picforge", name)
         os.makedirs(path, exist_ok=True)
         return path
@@ -98,58 +108,40 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names directly under ``path`` (empty when it does not exist), on any file system."""
-    if is_local(path):
-        folder = local_path(path)
-        return sorted(os.listdir(folder)) if os.path.isdir(folder) else []
-    fs, hpath = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``broadcast_if_small`` that also says whether the side was found small."""
-    cached = df.persist()
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        _CACHED.append(cached)
-        return F.broadcast(cached), True
-    cached.unpersist()
-    return df, False
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+               max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Write a join side once; returns it read back, and whether it is small.
 
-    The side is cached and counted first, so the hint rests on a measured size,
-    not an estimate.  Larger sides are returned unhinted and unpersisted; the
-    join then shuffles, and adaptive execution handles skew.
+    A small side carries a broadcast hint.  Rows and file size are those of
+    the written table, so the hint rests on measured sizes, a large side is
+    not computed again, and a later call sees tables as they are then.
     """
-    return small_side(df, max_rows)[0]
-
-
-_CACHED: list[DataFrame] = []
+    path = new_run_dir(df.sparkSession, "side") + "/table"
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    fs, hpath = _hadoop_fs(df.sparkSession, path)
+    small = fs.getContentSummary(hpath).getLength() <= max_bytes and stored.count() <= max_rows
+    return (F.broadcast(stored), True) if small else (stored, False)
 
 
-def release_cached() -> None:
-    """Unpersist the sides cached by ``broadcast_if_small``.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small_side`` for callers that join the same way whatever the size.
 
-    Jobs that write their result and return it read back from storage call
-    this when done; a lost cache is only a cost, never a wrong result, since
-    cached sides are recomputed from their lineage.
+    Without the hint the join shuffles, and adaptive execution handles skew.
     """
-    while _CACHED:
-        _CACHED.pop().unpersist()
+    return small_side(df, max_rows)[0]
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
@@ -162,7 +154,7 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, purpose) + "/table"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:

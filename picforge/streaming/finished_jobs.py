@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 
 from picforge.plans.status import finished_rows
 from picforge.operators.markup import parse_pages
-from picforge.session import new_run_dir
-from picforge.sources.tables import SCHEMAS
-from picforge.streaming.upsert import current, upsert
+from picforge.session import is_folder, new_run_dir
+from picforge.sources.tables import SCHEMAS, table_path
+from picforge.streaming.upsert import append, current
 
 KEYS = ["server", "job_id"]
 SCHEMA = T.StructType([
@@ -40,14 +40,14 @@ def job_updates(pages: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-          pattern: str = "status_pages*.parquet", max_files: int = 1, available_now: bool = True):
+          pattern: str = "status_pages*.parquet", max_files: int = 1000, available_now: bool = True):
     """Start the stream over Parquet files of status pages in ``source_dir``."""
     pages = (spark.readStream.schema(SCHEMAS["status_pages"])
              .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", max_files)
              .parquet(source_dir))
     writer = (job_updates(pages).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: upsert(batch, batch_id, table, KEYS)))
+              .foreachBatch(lambda batch, batch_id: append(batch, batch_id, table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -56,6 +56,10 @@ def finished_jobs_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Run the stream over the status pages until caught up; return the job table."""
     target = out_dir or new_run_dir(spark, "finished-jobs-stream")
     table = os.path.join(target, "jobs")
-    query = start(spark, tables_dir, table, os.path.join(target, "checkpoint"))
+    checkpoint = os.path.join(target, "checkpoint")
+    files = table_path(tables_dir, "status_pages")
+    # A table is one file among others, or a folder of part files.
+    query = (start(spark, files, table, checkpoint, pattern="*") if is_folder(spark, files)
+             else start(spark, tables_dir, table, checkpoint, pattern="status_pages.parquet"))
     query.awaitTermination()
-    return current(spark, table, SCHEMA)
+    return current(spark, table, SCHEMA, KEYS)

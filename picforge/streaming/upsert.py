@@ -1,44 +1,31 @@
-"""Versioned upsert tables for ``foreachBatch`` sinks.
+"""Keyed result tables for ``foreachBatch`` sinks.
 
-A table is a folder of complete versions ``v=<batch id>``; the current version
-is the greatest one whose write committed.  Each batch writes a new version
-(the previous one minus the batch's keys, plus the batch's rows) in one Spark
-job, so readers never see a partial upsert.
+Every micro-batch appends the keys it changed, once, as a partition of its
+own; reading takes the latest row of each key.  A batch that is replayed after
+a restart replaces its own partition, so nothing counts twice.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from picforge.session import list_names, path_exists
+from picforge.session import path_exists
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    found = []
-    for name in list_names(spark, table):
-        if name.startswith("v=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            found.append(int(name[2:]))
-    return sorted(found)
+def append(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Write the changed rows of one micro-batch."""
+    batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
-def current(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The current version of the table (empty with ``schema`` when none exists)."""
-    versions = _versions(spark, table)
-    if not versions:
+def current(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The latest row of every key (empty with ``schema`` before the first batch)."""
+    if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(table, f"v={versions[-1]:012d}"))
-
-
-def upsert(batch: DataFrame, batch_id: int, table: str, keys: list[str]) -> None:
-    """Write version ``batch_id``: rows of the previous version whose key is not in ``batch``, plus ``batch``."""
-    spark = batch.sparkSession
-    earlier = [v for v in _versions(spark, table) if v < batch_id]
-    target = os.path.join(table, f"v={batch_id:012d}")
-    if earlier:
-        prev = spark.read.schema(batch.schema).parquet(os.path.join(table, f"v={earlier[-1]:012d}"))
-        merged = prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    else:
-        merged = batch
-    merged.write.mode("overwrite").parquet(target)
+    rows = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+                             ).parquet(table)
+    values = [c for c in schema.names if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c)
+                           for c in schema.names])

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from picforge.operators.resolve import KEY, classify_replies, latest_replies
-from picforge.session import new_run_dir
-from picforge.sources.tables import SCHEMAS
-from picforge.streaming.upsert import current, upsert
+from picforge.session import is_folder, new_run_dir
+from picforge.sources.tables import SCHEMAS, table_path
+from picforge.streaming.upsert import append, current
 
 SCHEMA = T.StructType([
     T.StructField("cluster", T.StringType()), T.StructField("epid", T.LongType()),
@@ -26,11 +26,11 @@ SCHEMA = T.StructType([
 
 def _write(batch: DataFrame, batch_id: int, table: str) -> None:
     rows = classify_replies(batch).select(*KEY, "requested_at", "status", "url")
-    upsert(rows, batch_id, table, KEY)
+    append(rows, batch_id, table)
 
 
 def start(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-          pattern: str = "resolver_responses*.parquet", max_files: int = 1,
+          pattern: str = "resolver_responses*.parquet", max_files: int = 1000,
           available_now: bool = True):
     """Start the stream over Parquet files of replies in ``source_dir``."""
     replies = (spark.readStream.schema(SCHEMAS["resolver_responses"])
@@ -48,6 +48,10 @@ def resolved_url_cache_stream(spark: SparkSession, tables_dir: str,
     """Run the stream over the stored replies until caught up; return the lookup table."""
     target = out_dir or new_run_dir(spark, "resolved-url-cache")
     table = os.path.join(target, "cache")
-    query = start(spark, tables_dir, table, os.path.join(target, "checkpoint"))
+    checkpoint = os.path.join(target, "checkpoint")
+    files = table_path(tables_dir, "resolver_responses")
+    # A table is one file among others, or a folder of part files.
+    query = (start(spark, files, table, checkpoint, pattern="*") if is_folder(spark, files)
+             else start(spark, tables_dir, table, checkpoint, pattern="resolver_responses.parquet"))
     query.awaitTermination()
-    return current(spark, table, SCHEMA)
+    return current(spark, table, SCHEMA, KEY)

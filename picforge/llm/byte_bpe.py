@@ -95,12 +95,12 @@ def with_token_ids(docs: DataFrame, ranks_file: str, text: str = "text",
             ids = known.get(word)
             if ids is None:
                 ids = np.array(merge_bytes(word.encode(), ranks), "<u4").tobytes()
-                if len(word) <= 40 and len(known) < 300_000:
+                if len(word) <= 40 and len(known) < 250_000:
                     known[word] = ids
             return ids
 
         remembered = Remembered(
-            lambda texts: [b"".join(map(encode, words(t))) for t in texts], limit=300_000)
+            lambda texts: [b"".join(map(encode, words(t))) for t in texts], limit=150_000)
 
         def compute(texts: pa.Array) -> list:
             pieces = cut_at_spaces(texts)

@@ -46,6 +46,8 @@ COUNTED = len(CLASSES) - 1
 
 # Words that stand for a language: its most frequent ones.
 COMMON_WORDS = 100
+# Distinct words that a task adds up before it passes them on.
+HELD_WORDS = 300_000
 # Documents shorter than this are not compared: their histograms are too coarse.
 LEAST_CHARS, LEAST_WORDS = 200, 50
 # Greatest sum of both Jensen-Shannon distances (each 0 to 1) from the nearest language.
@@ -86,10 +88,18 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
         T.StructField("language", T.StringType()), T.StructField("word", T.BinaryType()),
         T.StructField("class", T.IntegerType()), T.StructField("share", T.DoubleType())])
 
+    def rows_of(classes: dict, words: dict) -> list[pa.Array]:
+        rows = [(name, None, i, float(x)) for name, total in classes.items()
+                for i, x in enumerate(total)]
+        rows += [(name, word, None, x) for name, shares in words.items()
+                 for word, x in shares.items()]
+        return [pa.array(c, t) for c, t in zip(
+            zip(*rows) if rows else [[]] * 4, [pa.string(), pa.binary(), pa.int32(), pa.float64()])]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+        classes: dict = defaultdict(lambda: np.zeros(COUNTED))
+        words: dict = defaultdict(lambda: defaultdict(float))
         for batch in batches:
-            classes: dict = defaultdict(lambda: np.zeros(COUNTED))
-            words: dict = defaultdict(lambda: defaultdict(float))
             for value, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 data = (value or "").encode()
                 counted = Counter(data.lower().split())
@@ -101,13 +111,11 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
                 weight = 1 / n
                 for word, times in counted.items():
                     shares[word] += times * weight
-            rows = [(name, None, i, float(x)) for name, total in classes.items()
-                    for i, x in enumerate(total)]
-            rows += [(name, word, None, x) for name, shares in words.items()
-                     for word, x in shares.items()]
-            yield [pa.array(c, t) for c, t in zip(
-                zip(*rows) if rows else [[]] * 4,
-                [pa.string(), pa.binary(), pa.int32(), pa.float64()])]
+            if sum(map(len, words.values())) > HELD_WORDS:
+                yield rows_of(classes, words)
+                classes.clear()
+                words.clear()
+        yield rows_of(classes, words)
 
     parts = in_arrow(docs.select(column(text), column(language)), run, schema)
     summed = parts.groupBy("language", "word", "class").agg(F.sum("share").alias("share"))

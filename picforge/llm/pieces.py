@@ -53,7 +53,7 @@ def cut_at_spaces(texts: pa.Array, whole: tuple[str, ...] = ()) -> Pieces:
 class Remembered(Generic[V]):
     """Results by piece, kept for short pieces until ``limit`` of them are held."""
 
-    def __init__(self, compute: Callable[[list[str]], list[V]], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], list[V]], limit: int = 250_000):
         self.compute, self.limit, self.known = compute, limit, {}
 
     def __call__(self, pieces: list[str]) -> list[V]:

@@ -14,8 +14,8 @@ from picforge.session import work_dir
 
 # Texts reach Python in batches of at most this many bytes and rows, so that a
 # worker's memory does not depend on how long the documents are.
-BATCH_BYTES = 16 << 20
-BATCH_ROWS = 10_000
+BATCH_BYTES = 4 << 20
+BATCH_ROWS = 2_500
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 ``top_per_group`` uses ``row_number`` under a ``seq <= k`` filter; with
 ``spark.sql.optimizer.windowGroupLimitThreshold`` at least k the optimizer adds
 a per-group limit before the shuffle, so a hot group sends at most k rows per
-map task.
+map task.  Two such steps keep the last one small.
 
 ``number_within_groups`` numbers *every* row of each group.  Groups small
 enough for one task use a plain window; when a group is hot,
@@ -21,11 +21,26 @@ from pyspark.sql import functions as F
 from picforge.session import broadcast_if_small
 
 
-def top_per_group(df: DataFrame, key: str, order: list[Column], k: int,
-                  seq: str = "seq") -> DataFrame:
-    """Rows with 1-based ``row_number`` over ``order`` within ``key`` at most ``k``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn(seq, F.row_number().over(w)).where(F.col(seq) <= k)
+GROUP_PARTS = 64
+LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def top_per_group(df: DataFrame, key: str, order: list[Column], k: int, seq: str = "seq",
+                  parts: int = GROUP_PARTS) -> DataFrame:
+    """Rows with 1-based ``row_number`` over ``order`` within ``key`` at most ``k``.
+
+    Each group is first cut to ``k`` rows in ``parts`` parts by input task, so
+    the task that ranks the group receives ``parts * k`` rows at most, however
+    many tasks found rows of it.
+    """
+    spark = df.sparkSession
+    if int(spark.conf.get(LIMIT_SETTING)) < k:
+        spark.conf.set(LIMIT_SETTING, str(k))
+    dealt = df.withColumn("_part", F.spark_partition_id() % parts)
+    for by in ([key, "_part"], [key]):
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        dealt = dealt.withColumn(seq, rank).where(F.col(seq) <= k)
+    return dealt.drop("_part")
 
 
 # Largest group a single task numbers with a plain window; above it the group

@@ -45,26 +45,21 @@ def latest_replies(replies: DataFrame) -> DataFrame:
                          F.col("_r.body").alias("body"))
 
 
-def resolve(requests: DataFrame, replies: DataFrame, cut_replies: bool = True) -> DataFrame:
+def resolve(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Resolve distinct request keys: ``(cluster, epid, fileid, status, url)``.
 
     ``bad_input`` when a key part is null, ``network_error`` when there is no
     reply or its body is null, then the reply's own status.  Only the replies
-    in force for requested keys are parsed.  With ``cut_replies`` the key set
-    is written once and measured; when small, replies are first cut to the
-    requested keys by a broadcast semi-join, so the reply history is never
-    reduced as a whole.  Callers whose requests are expensive to compute a
-    second time may turn it off.
+    in force for requested keys are parsed.  The key set is written once and
+    measured; when small, replies are first cut to the requested keys by a
+    broadcast semi-join, so the reply history is never reduced as a whole.
     """
-    keys = requests.select(*KEY).distinct()
-    source = replies
-    if cut_replies:
-        keys, small = small_side(keys)
-        if small:
-            known = (F.col("cluster").isNotNull() & F.col("epid").isNotNull()
-                     & F.col("fileid").isNotNull())
-            source = replies.join(keys.where(known), KEY, "left_semi")
-    latest = latest_replies(source).select(*[F.col(k).alias(f"_l_{k}") for k in KEY], "body")
+    keys, small = small_side(requests.select(*KEY).distinct())
+    if small:
+        known = (F.col("cluster").isNotNull() & F.col("epid").isNotNull()
+                 & F.col("fileid").isNotNull())
+        replies = replies.join(keys.where(known), KEY, "left_semi")
+    latest = latest_replies(replies).select(*[F.col(k).alias(f"_l_{k}") for k in KEY], "body")
     joined = keys.join(latest, [keys[k] == latest[f"_l_{k}"] for k in KEY], "left")
     classified = classify_replies(joined.select(*KEY, "body"))
     null_part = F.col("cluster").isNull() | F.col("epid").isNull() | F.col("fileid").isNull()

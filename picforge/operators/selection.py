@@ -44,6 +44,23 @@ def with_live_account(df: DataFrame, accounts: DataFrame, key: str,
     return joined.withColumnRenamed("_account_cluster", "cluster")
 
 
+def lookup(rows: DataFrame, side: DataFrame, on: dict[str, str]) -> DataFrame:
+    """Left join adding the columns of ``side``, matched by ``on`` (column of ``rows`` to that
+    of ``side``); the key columns of ``side`` go.
+
+    The side is written first: its size decides whether it is broadcast, and
+    if both sides shuffle, adaptive execution can split a hot key.  Rows with
+    a null key match nothing and are dealt over all tasks instead of into one.
+    """
+    side = broadcast_if_small(side.withColumn("_deal_to", F.lit(0).cast("long")))
+    incomplete = F.lit(False)
+    for key in on:
+        incomplete = incomplete | F.col(key).isNull()
+    rows = rows.withColumn("_deal", F.when(incomplete, F.monotonically_increasing_id() + 1).otherwise(0))
+    match = [rows[a] == side[b] for a, b in on.items()] + [rows["_deal"] == side["_deal_to"]]
+    return rows.join(side, match, "left").drop("_deal", "_deal_to", *on.values())
+
+
 def group_sizes(df: DataFrame, key: str, name: str = "n_rows") -> DataFrame:
     """``count(*)`` per key, repeats counted; the null key forms one group.
 

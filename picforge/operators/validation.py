@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from picforge.functions.strict_json import parse_whole
-
 from picforge.functions.detections import products_array
-from picforge.session import materialize, spread
+from picforge.functions.strict_json import parse_whole
+from picforge.session import spread
 
 
 def first_reason(checks: list[tuple[str, Column]]) -> Column:
@@ -50,24 +49,26 @@ def validate_detections(detections: DataFrame) -> DataFrame:
         "n_products", F.when(F.col("valid"), F.size("_products"))).drop("_json", "_products")
 
 
+# Copies of one row that a task lists at a time.
+REPEAT_CHUNK = 10_000
+
+
 def validate_pictures(pics: DataFrame) -> DataFrame:
     """``epid, fileid, stdclassid, valid, reason`` for every picture row.
 
     Reasons in order: null_epid, null_class, null_fileid, unsafe_fileid (empty,
     or holding '/', '\\' or '..'), repeat (of identical rows, all but one).
-    Rows get ids once (a written table), the smallest id of each group of
-    identical rows is found by partial aggregation, and the join back marks
-    the others as repeats; a group repeated a billion times is a skewed join
-    key, which adaptive execution splits.
+    Identical rows are counted (partially before the shuffle) and listed again
+    from their count; a long run of repeats is listed in chunks by many tasks.
     """
     cols = ["epid", "fileid", "stdclassid"]
-    ided = materialize(pics.select(*cols).withColumn("_row_id", F.monotonically_increasing_id()),
-                       "picture-rows")
-    firsts = ided.groupBy(*cols).agg(F.min("_row_id").alias("_first")).select(
-        *[F.col(c).alias(f"_f_{c}") for c in cols], "_first")
-    cond = [ided[c].eqNullSafe(firsts[f"_f_{c}"]) for c in cols]
-    numbered = ided.join(firsts, cond, "inner").withColumn(
-        "_copy", F.when(F.col("_row_id") == F.col("_first"), 1).otherwise(2))
+    counted = pics.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    few = counted.where(F.col("_n") <= REPEAT_CHUNK).withColumn("_from", F.lit(1).cast("long"))
+    many = counted.where(F.col("_n") > REPEAT_CHUNK).withColumn("_from", F.explode(
+        F.sequence(F.lit(1).cast("long"), "_n", F.lit(REPEAT_CHUNK).cast("long"))))
+    last = F.least(F.col("_from") + REPEAT_CHUNK - 1, F.col("_n"))
+    numbered = few.unionByName(many.repartition(*cols, "_from")).select(
+        *cols, F.explode(F.sequence("_from", last)).alias("_copy"))
     fid = F.col("fileid")
     checked = with_reason(numbered, [
         ("null_epid", F.col("epid").isNull()),

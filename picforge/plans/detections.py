@@ -9,6 +9,8 @@ manifest, and the export writes ``cid/stem.jpg`` files.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from picforge.functions.detections import (
     confidence_value, field_text, file_stem, first_product, is_object, object_url,
 )
 from picforge.functions.paths import DEFAULT_OBJECT_BASE, label_path
-from picforge.functions.regex import java_pattern, pattern_is_valid, regex_search
+from picforge.functions.regex import java_pattern, pattern_is_valid
 from picforge.operators.files import list_files, write_files
 from picforge.operators.ranking import number_within_groups, top_per_group
 from picforge.plans.exports import export, present_paths, run_paths
@@ -28,7 +30,6 @@ TOP_K = 4999
 TASK_CAP = 20
 
 
-
 def _rank_order() -> list:
     """Confidence descending, then object key (nulls last), then the raw output."""
     return [F.col("confidence").desc(), F.col("object_key").asc_nulls_last(),
@@ -129,12 +130,14 @@ def confident_detections(spark: SparkSession, tables_dir: str,
 def rule_regex_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each detection against every rule for its product name, with the match result."""
     det, rules = _tables(spark, tables_dir)
+    # Patterns are checked and rewritten once per rule; an invalid one is null and matches null.
+    r = broadcast_if_small(rules.where(F.col("product").isNotNull()).select(
+        "cid", "product", "class_name",
+        F.when(pattern_is_valid(F.col("class_name")), java_pattern(F.col("class_name"))).alias("_pattern")))
     fp = first_products(det)
-    r = broadcast_if_small(rules.where(F.col("product").isNotNull())
-                           .select("cid", "product", "class_name"))
     pairs = fp.join(r, fp["name"] == r["product"], "inner")
     return pairs.select("object_key", "cid", "parents", "class_name",
-                        regex_search(F.col("parents"), F.col("class_name")).alias("matches"))
+                        F.regexp_like("parents", "_pattern").alias("matches"))
 
 
 def label_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,8 +230,9 @@ def write_label_files(spark: SparkSession, tables_dir: str, base: str = DEFAULT_
                          F.col("_f.url").alias("_write_url"))
     first = broadcast_if_small(first)
     rows = first.join(blobs, first["_write_url"] == blobs["url"], "inner")
-    written = write_files(rows, root)
-    written.where(F.col("write_status") != "ok").count()
+    failed = write_files(rows, root).where(F.col("write_status") != "ok").count()
+    if failed:
+        warnings.warn(f"{failed} files could not be written under {root}", stacklevel=2)
     return list_files(spark, root)
 
 
@@ -315,27 +319,23 @@ def detection_label_coverage(spark: SparkSession, tables_dir: str,
                              threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Per product name: detections, confident ones, labelled ones and labels given.
 
-    Identical detections are counted once with their multiplicity (partial
-    aggregation, so a detection repeated many times costs nothing extra);
-    labels are found per distinct detection against the broadcast rules and
-    weighted by that multiplicity.
+    The patterns of each product are broadcast as one array, so a detection
+    counts its labels where it is read and only counts are shuffled.
     """
     det, rules = _tables(spark, tables_dir)
-    fp = first_products(det).withColumn("confidence", confidence_value(F.col("confidence_text")))
-    fp = fp.withColumn("_confident", F.coalesce(F.col("confidence") > threshold, F.lit(False)))
-    distinct = fp.groupBy("object_key", "respond", "name", "parents", "_confident").agg(
-        F.count(F.lit(1)).alias("_copies"))
-    good = broadcast_if_small(usable_rules(rules))
-    pairs = distinct.join(good, F.col("_confident") & (distinct["name"] == good["product"])
-                          & F.regexp_like(distinct["parents"], good["pattern"]), "left")
-    per_detection = pairs.groupBy("object_key", "respond", "name", "_confident", "_copies").agg(
-        F.count("cid").alias("_labels"))
-    m = F.col("_copies")
-    return per_detection.groupBy("name").agg(
-        F.sum(m).cast("long").alias("n_detections"),
-        F.coalesce(F.sum(F.when(F.col("_confident"), m)), F.lit(0)).cast("long").alias("n_confident"),
-        F.coalesce(F.sum(F.when(F.col("_labels") > 0, m)), F.lit(0)).cast("long").alias("n_labelled"),
-        F.coalesce(F.sum(m * F.col("_labels")), F.lit(0)).cast("long").alias("n_labels"),
+    patterns = broadcast_if_small(usable_rules(rules).where(F.col("cid").isNotNull()).groupBy(
+        "product").agg(F.collect_list("pattern").alias("patterns")))
+    fp = first_products(det).select(
+        "name", "parents", (confidence_value(F.col("confidence_text")) > threshold).alias("_confident"))
+    found = F.size(F.filter("patterns", lambda p: F.regexp_like(F.col("parents"), p)))
+    labels = F.when(F.col("_confident") & F.col("patterns").isNotNull(), found).otherwise(0)
+    counted = fp.join(patterns, fp["name"] == patterns["product"], "left").select(
+        "name", "_confident", labels.alias("_labels"))
+    return counted.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_detections"),
+        F.count_if(F.col("_confident")).alias("n_confident"),
+        F.count_if(F.col("_labels") > 0).alias("n_labelled"),
+        F.coalesce(F.sum("_labels"), F.lit(0)).cast("long").alias("n_labels"),
     )
 
 

@@ -118,3 +118,14 @@ def test_label_paths_for_keys(spark):
     from picforge.functions.paths import label_path
     got = [r[0] for r in df.select(label_path(F.lit(7), file_stem(F.col("k")))).collect()]
     assert got == ["7/c.jpg", "7/c.jpg", "7/x.jpg"]
+
+
+def test_many_identical_pictures_are_one_valid_row_and_repeats(spark):
+    from picforge.operators.validation import REPEAT_CHUNK, validate_pictures
+    n = 2 * REPEAT_CHUNK + 1
+    pics = spark.range(n).selectExpr("7L AS epid", "'f' AS fileid", "1L AS stdclassid").unionByName(
+        spark.createDataFrame([(None, "g", 2), (None, "g", 2), (8, "", 2)],
+                              "epid long, fileid string, stdclassid long"))
+    got = {(r["epid"], r["reason"]): r["count"]
+           for r in validate_pictures(pics).groupBy("epid", "reason").count().collect()}
+    assert got == {(7, None): 1, (7, "repeat"): n - 1, (None, "null_epid"): 2, (8, "unsafe_fileid"): 1}

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from picforge.llm.components import connected_components
-from picforge.llm.tables import bound_batches, map_column, read, written
+from picforge.llm.tables import bound_batches, column, map_column, read, written
 
 PROBES = 48
 # Shingles that one task compares; larger candidate groups are split.
@@ -321,6 +321,7 @@ def without_near_copies(docs: DataFrame, similar: Similarity = Similarity(5, 80)
 
     Of rows that repeat both id and text one stays.  Rows without an id stay.
     """
+    own = [column(c) for c in docs.columns]
     groups = written(document_groups(docs, similar, doc_id, text), "documents")
     others = written(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id))
                      .distinct(), "removed")
@@ -328,8 +329,7 @@ def without_near_copies(docs: DataFrame, similar: Similarity = Similarity(5, 80)
     again = written(groups.where("doc_id is not null").groupBy(F.col("doc_id").alias(doc_id)).count()
                     .where("count > 1").select(doc_id), "repeated")
     if again.isEmpty():
-        return kept.select(*docs.columns)
+        return kept.select(*own)
     again = small_or_not(again)
     once = kept.join(again, doc_id, "left_semi").dropDuplicates([doc_id, text])
-    return kept.join(again, doc_id, "left_anti").select(*docs.columns).unionByName(
-        once.select(*docs.columns))
+    return kept.join(again, doc_id, "left_anti").select(*own).unionByName(once.select(*own))

@@ -52,6 +52,17 @@ def other_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def renamed(df: DataFrame, used: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with all columns but ``used`` renamed, and a function that undoes it.
+
+    Operators may then add columns of any name; the function picks the columns
+    of ``df`` from their result, under their old names and in their old order.
+    """
+    names = [c if c in used else f"__own{i}" for i, c in enumerate(df.columns)]
+    return df.toDF(*names), lambda result: result.select(
+        *[column(n).alias(c) for n, c in zip(names, df.columns)])
+
+
 def arrow_type(kind: T.DataType) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,37 +82,63 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def with_token_ids(docs: DataFrame, ranks_file: str, text: str = "text",
-                   name: str = "ids") -> DataFrame:
-    """Add the ids of each whole text as an array; a null or empty text has an empty one."""
+def encoder(ranks_file: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to arrays of token ids."""
+    import regex
 
-    def start():
-        import regex
+    ranks = read_ranks(ranks_file)
+    words = regex.compile(BYTE_LEVEL_SPLIT).findall
+    known: dict[str, bytes] = {}
 
-        ranks = read_ranks(ranks_file)
-        words = regex.compile(BYTE_LEVEL_SPLIT).findall
-        known: dict[str, bytes] = {}
+    def encode(word: str) -> bytes:
+        ids = known.get(word)
+        if ids is None:
+            ids = np.array(merge_bytes(word.encode(), ranks), "<u4").tobytes()
+            if len(word) <= 40 and len(known) < 250_000:
+                known[word] = ids
+        return ids
 
-        def encode(word: str) -> bytes:
-            ids = known.get(word)
-            if ids is None:
-                ids = np.array(merge_bytes(word.encode(), ranks), "<u4").tobytes()
-                if len(word) <= 40 and len(known) < 250_000:
-                    known[word] = ids
-            return ids
+    remembered = Remembered(
+        lambda texts: [b"".join(map(encode, words(t))) for t in texts], limit=150_000)
 
-        remembered = Remembered(
-            lambda texts: [b"".join(map(encode, words(t))) for t in texts], limit=150_000)
+    def compute(texts: pa.Array) -> pa.Array:
+        pieces = cut_at_spaces(texts)
+        ids, counts = joined_ids(remembered(pieces.values), pieces)
+        bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int32)))
 
-        def compute(texts: pa.Array) -> list:
-            pieces = cut_at_spaces(texts)
-            ids, counts = joined_ids(remembered(pieces.values), pieces)
-            bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int32)))]
+    return compute
 
-        return compute
 
-    return map_column(docs, text, [T.StructField(name, T.ArrayType(T.IntegerType()))], start)
+def decoder(ranks_file: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from arrays of token ids to the bytes they stand for."""
+    tokens = [token for token, _ in sorted(read_ranks(ranks_file).items(), key=lambda x: x[1])]
+    lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def compute(arrays: pa.Array) -> pa.Array:
+        flat = arrays.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        counts = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[flat])])
+        bounds = ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(arrays), [
+            None, pa.py_buffer(bounds), pa.py_buffer(gather(data, lengths, flat))])
+
+    return compute
+
+
+IDS = T.ArrayType(T.IntegerType())
+
+
+def with_token_ids(docs: DataFrame, ranks_file: str, text: str = "text",
+                   name: str = "ids") -> DataFrame:
+    """Add the ids of each whole text as an array; a null or empty text has an empty one."""
+
+    def start():
+        encode = encoder(ranks_file)
+        return lambda texts: [encode(texts)]
+
+    return map_column(docs, text, [T.StructField(name, IDS)], start)
 
 
 def with_decoded_bytes(docs: DataFrame, ranks_file: str, ids: str = "ids",
@@ -118,30 +146,35 @@ def with_decoded_bytes(docs: DataFrame, ranks_file: str, ids: str = "ids",
     """Add the bytes that each array of ids stands for; null or empty arrays give no bytes."""
 
     def start():
-        tokens = [token for token, _ in sorted(read_ranks(ranks_file).items(), key=lambda x: x[1])]
-        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        data = np.frombuffer(b"".join(tokens), np.uint8)
-
-        def compute(arrays: pa.Array) -> list:
-            flat = arrays.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            counts = pa.compute.fill_null(pa.compute.list_value_length(arrays), 0).to_numpy()
-            ends = np.concatenate([[0], np.cumsum(lengths[flat])])
-            bounds = ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
-            return [pa.Array.from_buffers(pa.binary(), len(arrays), [
-                None, pa.py_buffer(bounds), pa.py_buffer(gather(data, lengths, flat))])]
+        decode = decoder(ranks_file)
+        return lambda arrays: [decode(arrays)]
+
+    return map_column(docs, ids, [T.StructField(name, T.BinaryType())], start)
+
+
+def with_round_trip(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids",
+                    decoded: str = "decoded") -> DataFrame:
+    """``with_token_ids`` and ``with_decoded_bytes`` in one pass through Python."""
+
+    def start():
+        encode, decode = encoder(ranks_file), decoder(ranks_file)
+
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            found = encode(texts)
+            return [found, decode(found)]
 
         return compute
 
-    return map_column(docs, ids, [T.StructField(name, T.BinaryType())], start)
+    return map_column(docs, text, [T.StructField(ids, IDS), T.StructField(decoded, T.BinaryType())],
+                      start, drop=[text])
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str,
                       ranks_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
-    ranks_file = ranks_file or tokenizer_file("byte_bpe_50k.tiktoken")
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = with_token_ids(docs, ranks_file).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"))
-    return with_decoded_bytes(encoded, ranks_file).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    done = with_round_trip(docs, ranks_file or tokenizer_file("byte_bpe_50k.tiktoken"))
+    return done.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -17,7 +17,7 @@ from picforge.llm.tables import read, renamed, written
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop short, repetitive and garbled documents."""
-    plain, as_before = renamed(docs, ["text", "lang"])
+    plain, as_before = renamed(docs, ["text", "lang", "source"])
     judged = divergence.with_quality(plain, divergence.language_references(plain))
     return as_before(judged.where("kept"))
 

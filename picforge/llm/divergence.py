@@ -8,11 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from picforge.llm.tables import column, in_arrow, map_column, read
+from picforge.llm.tables import column, in_arrow, map_column, read, written
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -50,6 +50,10 @@ COMMON_WORDS = 100
 HELD_WORDS = 300_000
 # Documents shorter than this are not compared: their histograms are too coarse.
 LEAST_CHARS, LEAST_WORDS = 200, 50
+# Greatest share of words in repeated windows, in hundredths.
+MOST_REPEATED = 50
+# Groups of sources whose histograms are compared to find a language's own.
+GROUPS = 16
 # Greatest sum of both Jensen-Shannon distances (each 0 to 1) from the nearest language.
 DISTANCE_LIMIT = 0.66
 
@@ -76,40 +80,84 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((left + right) / 2, 0))
 
 
-def language_references(docs: DataFrame, text: str = "text", language: str = "lang",
-                        common_words: int = COMMON_WORDS) -> References:
-    """Histograms of each language over all its documents that are long enough.
+def repeated_words(words: list[bytes], span: int = 3) -> int:
+    """Words inside windows of ``span`` words that occur twice or more."""
+    windows = list(zip(*(words[i:] for i in range(span))))
+    if len(set(windows)) == len(windows):
+        return 0
+    times = Counter(windows)
+    total = end = 0
+    for i, window in enumerate(windows):
+        if times[window] > 1:
+            total += i + span - max(end, i)
+            end = i + span
+    return total
+
+
+def repeated_lines(text: str) -> int:
+    """Lines with a word in them that equal an earlier line."""
+    lines = [line for line in text.split("\n") if line.strip(SPACES)]
+    return len(lines) - len(set(lines))
+
+
+def typical(sums: Column, documents: Column, half: Column) -> Column:
+    """Weighted median over the groups of ``sums`` per document.
 
-    Every document weighs the same.  Tasks add up their own documents first;
-    the driver receives the classes and the ``common_words`` most frequent
-    words of each language only.
+    A group weighs as the root of its number of documents: one large source
+    cannot outvote the others, nor can a few tiny ones outvote a large one.
+    """
+    points = F.filter(F.zip_with(sums, documents, lambda total, n: F.struct(
+        F.try_divide(total, n).alias("mean"), F.sqrt(n).alias("weight"))), lambda p: p["weight"] > 0)
+
+    def middle(ranked: Column) -> Column:
+        return F.aggregate(
+            ranked, F.struct(F.lit(0.0).alias("weight"), F.lit(0.0).alias("mean")),
+            lambda done, p: F.when(done["weight"] >= half, done).otherwise(F.struct(
+                (done["weight"] + p["weight"]).alias("weight"), p["mean"].alias("mean"))),
+            lambda done: done["mean"])
+
+    return (middle(F.array_sort(points)) + middle(F.sort_array(points, asc=False))) / 2
+
+
+def language_references(docs: DataFrame, text: str = "text", language: str = "lang",
+                        common_words: int = COMMON_WORDS, source: str = "source") -> References:
+    """Histograms of each language over its documents that pass the base rules.
+
+    The documents of a language fall into ``GROUPS`` groups, each source into
+    one (without a column ``source``, each distinct text).  A reference is the
+    median of its groups' histograms, so that a source full of junk does not
+    shape it, however many documents it has.  Tasks add up their own documents
+    first; the driver receives the classes and the ``common_words`` most
+    frequent words of each language only.
     """
     schema = T.StructType([
-        T.StructField("language", T.StringType()), T.StructField("word", T.BinaryType()),
-        T.StructField("class", T.IntegerType()), T.StructField("share", T.DoubleType())])
+        T.StructField("language", T.StringType()), T.StructField("group", T.IntegerType()),
+        T.StructField("word", T.BinaryType()), T.StructField("class", T.IntegerType()),
+        T.StructField("share", T.DoubleType())])
+    types = [pa.string(), pa.int32(), pa.binary(), pa.int32(), pa.float64()]
 
     def rows_of(classes: dict, words: dict) -> list[pa.Array]:
-        rows = [(name, None, i, float(x)) for name, total in classes.items()
+        rows = [(*key, None, i, float(x)) for key, total in classes.items()
                 for i, x in enumerate(total)]
-        rows += [(name, word, None, x) for name, shares in words.items()
+        rows += [(*key, word, None, x) for key, shares in words.items()
                  for word, x in shares.items()]
-        return [pa.array(c, t) for c, t in zip(
-            zip(*rows) if rows else [[]] * 4, [pa.string(), pa.binary(), pa.int32(), pa.float64()])]
+        return [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(types), types)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         classes: dict = defaultdict(lambda: np.zeros(COUNTED))
         words: dict = defaultdict(lambda: defaultdict(float))
         for batch in batches:
-            for value, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for value, *key in zip(*[c.to_pylist() for c in batch.columns]):
                 data = (value or "").encode()
-                counted = Counter(data.lower().split())
-                n = counted.total()
-                if n < LEAST_WORDS or len(data) < LEAST_CHARS:
+                found = data.split()
+                n = len(found)
+                if (n < LEAST_WORDS or len(data) < LEAST_CHARS
+                        or 100 * repeated_words(found) > MOST_REPEATED * n):
                     continue
-                classes[name] += class_shares(data)
-                shares = words[name]
+                classes[*key] += class_shares(data)
+                shares = words[*key]
                 weight = 1 / n
-                for word, times in counted.items():
+                for word, times in Counter(data.lower().split()).items():
                     shares[word] += times * weight
             if sum(map(len, words.values())) > HELD_WORDS:
                 yield rows_of(classes, words)
@@ -117,47 +165,42 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
                 words.clear()
         yield rows_of(classes, words)
 
-    parts = in_arrow(docs.select(column(text), column(language)), run, schema)
-    summed = parts.groupBy("language", "word", "class").agg(F.sum("share").alias("share"))
+    group = F.pmod(F.xxhash64(column(source if source in docs.columns else text)), F.lit(GROUPS))
+    parts = in_arrow(docs.select(column(text), F.coalesce(column(language), F.lit("")),
+                                 group.cast("int")), run, schema)
+    sums = F.array(*[F.sum(F.when(F.col("group") == i, F.col("share")).otherwise(0.0))
+                     for i in range(GROUPS)])
+    summed = written(parts.groupBy("language", "word", "class").agg(sums.alias("sums")), "histograms")
+    # Each document's class shares add up to one.  One row for each language.
+    sizes = summed.where("word is null").groupBy("language").agg(
+        F.array(*[F.sum(F.col("sums")[i]) for i in range(GROUPS)]).alias("documents"))
+    sizes = sizes.withColumn("half", F.aggregate("documents", F.lit(0.0),
+                                                 lambda total, n: total + F.sqrt(n)) / 2)
+    # Most words are rare: missing from groups of over half the weight, their median is zero.
+    present = sum((F.when(F.col("sums")[i] > 0, F.sqrt(F.col("documents")[i])).otherwise(0.0)
+                   for i in range(GROUPS)), F.lit(0.0))
+    shares = summed.join(F.broadcast(sizes), "language").where(present >= F.col("half") * 0.999).select(
+        "language", "word", "class", typical(F.col("sums"), F.col("documents"), F.col("half"))
+        .alias("share")).where("share > 0")
     by_share = Window.partitionBy("language", F.isnull("word")).orderBy(F.desc("share"), "word")
-    top = (summed.withColumn("place", F.row_number().over(by_share))
+    top = (shares.withColumn("place", F.row_number().over(by_share))
            .where(F.col("place") <= max(common_words, COUNTED)).collect())
-    languages = {name: i for i, name in enumerate(sorted({r["language"] or "" for r in top}))}
+    languages = {name: i for i, name in enumerate(sorted({r["language"] for r in top}))}
     common = sorted({bytes(r["word"]) for r in top
                      if r["word"] is not None and r["place"] <= common_words})
     words = {word: i for i, word in enumerate(common)}
     classes = np.zeros((len(languages), COUNTED))
     shares = np.zeros((len(languages), len(words) + 1))
     for r in top:
-        row = languages[r["language"] or ""]
+        row = languages[r["language"]]
         if r["word"] is None:
-            classes[row, r["class"]] += r["share"]
+            classes[row, r["class"]] = r["share"]
         elif bytes(r["word"]) in words:
-            shares[row, words[bytes(r["word"])]] += r["share"]
-    documents = classes.sum(axis=1, keepdims=True)      # each document's shares add up to one
-    shares /= documents
-    shares[:, -1] = 1 - shares[:, :-1].sum(axis=1)
-    return References(classes / documents, words, shares)
-
-
-def repeated_words(words: list[bytes], span: int = 3) -> int:
-    """Words inside windows of ``span`` words that occur twice or more."""
-    windows = list(zip(*(words[i:] for i in range(span))))
-    if len(set(windows)) == len(windows):
-        return 0
-    times = Counter(windows)
-    total = end = 0
-    for i, window in enumerate(windows):
-        if times[window] > 1:
-            total += i + span - max(end, i)
-            end = i + span
-    return total
-
-
-def repeated_lines(text: str) -> int:
-    """Lines with a word in them that equal an earlier line."""
-    lines = [line for line in text.split("\n") if line.strip(SPACES)]
-    return len(lines) - len(set(lines))
+            shares[row, words[bytes(r["word"])]] = r["share"]
+    # Medians need not add up to one.
+    shares[:, -1] = np.maximum(0, 1 - shares[:, :-1].sum(axis=1))
+    return References(classes / classes.sum(axis=1, keepdims=True), words,
+                      shares / shares.sum(axis=1, keepdims=True))
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -200,7 +243,8 @@ def with_quality(docs: DataFrame, references: References, text: str = "text",
         return lambda texts: (list(map(list, zip(*map(measure, texts.to_pylist()))))
                               if len(texts) else [[]] * len(fields))
 
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = ((F.col("n_words") < LEAST_WORDS)
+              | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
     near = F.coalesce(F.col("class_distance") + F.col("word_distance"),
                       F.lit(0.0)) <= distance_limit
     return (map_column(docs, text, fields, start, drop=["base_failed", "kept"])

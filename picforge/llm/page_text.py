@@ -30,12 +30,25 @@ EMPTY = set("area base br col embed hr img input link meta source track wbr".spl
 SELF_ENDING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
                "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 FURNITURE = set("nav footer aside form button select menu dialog".split())
-FURNITURE_NAMES = re.compile(
-    r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|nav
-    |navbar|navigation|menu|breadcrumbs?|sidebar|side|footer|foot|masthead|site-?header|page-?header
-    |cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|login
-    |search|share|sharing|social|related|recommend(?:ed|ations)?|comments?|replies|disqus|respond
-    |widget|toolbar|pagination|pager|skip|copyright|legal|hidden)(?:$|[\s_-])""", re.I | re.X)
+# Class names and ids of furniture: whole names made of these words, such as
+# "cookie-notice" or "main-menu", but not "has-sidebar" or "overflow-hidden".
+REMARKS = "ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|comments?|replies|disqus|respond"
+FURNITURE_WORDS = REMARKS + """|banner|promo(?:tion)?|nav|navbar|navigation|menu|breadcrumbs?|sidebar
+    |side|footer|foot|masthead|site-?header|page-?header|cookies?|consent|notices?|alert|popup|modal
+    |overlay|newsletter|subscribe|subscription|signup|login|search|share|sharing|social|related
+    |recommend(?:ed|ations)?|widget|toolbar|pagination|pager|skip|copyright|legal|hidden"""
+PLACES = """site|page|main|top|bottom|left|right|primary|secondary|global|area|bar|box|block|section
+    |wrapper|container|inner|list|items?|links?|buttons?|icons?|form|posts?|articles?|slot|unit|[0-9]+"""
+
+
+def names_of(words: str) -> re.Pattern:
+    return re.compile(rf"""(?<!\S)(?:(?:{PLACES})[_-]+)*(?:{words})(?:[_-]+(?:{words}|{PLACES}))*(?!\S)""",
+                      re.I | re.X)
+
+
+FURNITURE_NAMES = names_of(FURNITURE_WORDS)
+# These can be longer than the article they belong to.
+REMARK_NAMES = names_of(REMARKS)
 MAIN_NAMES = re.compile(r"article|content|post|entry|story|main|body|text", re.I)
 
 
@@ -44,15 +57,23 @@ class Block(NamedTuple):
     text: str
     linked: int        # characters of the text inside links
 
+    @property
+    def unlinked(self) -> int:
+        return max(0, len(self.text) - self.linked)
+
 
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, without page furniture.
 
     White space in a block becomes single spaces.  Tags that are missing or
-    out of order end where a browser would end them.
+    out of order end where a browser would end them.  An element that looks
+    like furniture but holds most of the page's unlinked text is a wrapper
+    and stays, unless its name says that it holds comments or advertisements.
     """
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = [("", "/page", False)]     # tag, path, inside furniture
+    blocks: list[tuple[Block, tuple[int, ...]]] = []
+    # Tag, path, and the numbers of the elements around that look like furniture.
+    stack: list[tuple[str, str, tuple[int, ...]]] = [("", "/page", ())]
+    wrapping: list[bool] = []           # for each of these: whether it may be a wrapper
     parts: list[str] = []
     linked = 0
 
@@ -60,8 +81,8 @@ def text_blocks(html: str) -> list[Block]:
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
-            if text and not stack[-1][2]:
-                blocks.append(Block(stack[-1][1], text, linked))
+            if text:
+                blocks.append((Block(stack[-1][1], text, linked), stack[-1][2]))
             parts.clear()
         linked = 0
 
@@ -95,17 +116,23 @@ def text_blocks(html: str) -> list[Block]:
             continue
         _, path, furniture = stack[-1]
         names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[4])) if tag[4] else ""
-        if not furniture:
-            furniture = (name in FURNITURE or name == "header" and "article" not in path
-                         or bool(names and name not in ("html", "body")
-                                 and FURNITURE_NAMES.search(names)))
+        named = name not in ("html", "body", "main", "article") and FURNITURE_NAMES.search(names)
+        if named or name in FURNITURE or name == "header" and "article" not in path:
+            furniture += (len(wrapping),)
+            wrapping.append(not REMARK_NAMES.search(names))
         if name in CONTAINERS:
             label = re.sub(r"\d+", "#", names.split()[0].lower()) if names else ""
             path += f"/{name}.{label}" if label else f"/{name}"
         stack.append((name, path, furniture))
     parts.append(html[at:])
     finish()
-    return blocks
+    held = [0] * len(wrapping)
+    for block, around in blocks:
+        for number in around:
+            held[number] += block.unlinked
+    most = sum(block.unlinked for block, _ in blocks) / 2
+    return [block for block, around in blocks
+            if all(wrapping[number] and held[number] > most for number in around)]
 
 
 def best_path(blocks: list[Block]) -> str | None:

@@ -31,6 +31,23 @@ def test_host_votes_decide(spark):
     assert got[9] == "Brief." and got[0] == long_text.strip()
 
 
+def test_wrappers_are_not_furniture(spark):
+    story = "A long and plain paragraph of the story. " * 5
+    wrappers = ['<div class="content has-sidebar">{}</div>', '<div class="no-sidebar">{}</div>',
+                '<div class="overflow-hidden">{}</div>', '<div class="post with-comments">{}</div>',
+                '<form action="/">{}</form>', '<div class="right-sidebar">{}</div>',
+                '<main class="search">{}</main>']
+    got = texts(spark, [(i, f"http://w{i}.example/", FRAME.format(w.format(f"<p>{story}</p>")))
+                        for i, w in enumerate(wrappers)])
+    assert got == {i: story.strip() for i in range(len(wrappers))}
+
+
+def test_long_comments_are_not_the_article(spark):
+    page = ('<div class="post"><p>The short story.</p></div><div class="comments-area"><p>'
+            + "A reader writes much more than the author. " * 30 + "</p></div>")
+    assert texts(spark, [(1, "http://d.example/", FRAME.format(page))]) == {1: "The short story."}
+
+
 def test_odd_pages(spark):
     got = texts(spark, [(1, None, None), (2, "", ""), (3, "not a url", "plain words < 5 and > 3"),
                         (4, "http://c.example", "<div><p>cut in the mid"), (4, "http://c.example", "<!-- x"),

@@ -56,6 +56,7 @@ class Block(NamedTuple):
     path: str          # containers around the block, by tag and class
     text: str
     linked: int        # characters of the text inside links
+    headline: bool     # inside a heading of the first level
 
     @property
     def unlinked(self) -> int:
@@ -82,7 +83,8 @@ def text_blocks(html: str) -> list[Block]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append((Block(stack[-1][1], text, linked), stack[-1][2]))
+                headline = any(tag == "h1" for tag, _, _ in stack)
+                blocks.append((Block(stack[-1][1], text, linked, headline), stack[-1][2]))
             parts.clear()
         linked = 0
 
@@ -135,6 +137,31 @@ def text_blocks(html: str) -> list[Block]:
             if all(wrapping[number] and held[number] > most for number in around)]
 
 
+def with_surroundings(blocks: list[Block], path: str) -> str:
+    """``path``, or one further out whose other text belongs to the same article.
+
+    That is unlinked text with the headline that ``path`` lacks, or text
+    directly beside the container, such as a lead.
+    """
+    outer = path
+    while outer.count("/") > 1:
+        last, outer = outer.rpartition("/")[2], outer.rpartition("/")[0]
+        inside = [b for b in blocks if (b.path + "/").startswith(path + "/")]
+        others = [b for b in blocks if (b.path + "/").startswith(outer + "/")
+                  and not (b.path + "/").startswith(path + "/")]
+        if not others:
+            continue
+        headline = any(b.headline for b in others) and not any(b.headline for b in inside)
+        beside = all(b.path == outer for b in others)
+        whole_page = outer.rpartition("/")[2].startswith(("page", "html", "body"))
+        complete = whole_page or last.startswith(("article", "main"))
+        if (sum(b.linked for b in others) * 2 > sum(len(b.text) for b in others)
+                or not (headline and (beside or not whole_page) or beside and not complete)):
+            break
+        path = outer
+    return path
+
+
 def best_path(blocks: list[Block]) -> str | None:
     """The path whose containers most likely hold the main text.
 
@@ -157,7 +184,7 @@ def best_path(blocks: list[Block]) -> str | None:
                   else 2.0 if MAIN_NAMES.search(last) else 1.0)
         return factor * scores[path]
 
-    return max(sorted(scores), key=weighed)
+    return with_surroundings(blocks, max(sorted(scores), key=weighed))
 
 
 def text_under(blocks: list[Block], path: str | None) -> str | None:

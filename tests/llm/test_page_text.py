@@ -48,6 +48,14 @@ def test_long_comments_are_not_the_article(spark):
     assert texts(spark, [(1, "http://d.example/", FRAME.format(page))]) == {1: "The short story."}
 
 
+def test_headline_and_lead_of_a_long_body(spark):
+    page = '<div class="post"><h1>Headline</h1><p>Lead</p><div class="entry"><p>{}</p></div></div>'
+    bodies = ["Plain words of the body." * n for n in (1, 10, 400)]
+    got = texts(spark, [(i, f"http://e{i}.example/", FRAME.format(page.format(b)))
+                        for i, b in enumerate(bodies)])
+    assert got == {i: f"Headline\nLead\n{b}" for i, b in enumerate(bodies)}
+
+
 def test_odd_pages(spark):
     got = texts(spark, [(1, None, None), (2, "", ""), (3, "not a url", "plain words < 5 and > 3"),
                         (4, "http://c.example", "<div><p>cut in the mid"), (4, "http://c.example", "<!-- x"),

@@ -24,10 +24,10 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 CONTAINERS = set("html body main article section div td center".split())
 BLOCKS = CONTAINERS | set("""p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table thead tbody tfoot tr th
     caption blockquote pre figure figcaption address header footer nav aside form fieldset hr details
-    summary""".split())
+    summary button select menu dialog""".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements that an opening tag of the same kind ends.
-SELF_ENDING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+SELF_ENDING = {"p": BLOCKS - {"button", "select"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
                "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 FURNITURE = set("nav footer aside form button select menu dialog".split())
 # Class names and ids of furniture: whole names made of these words, such as

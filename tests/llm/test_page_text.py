@@ -56,6 +56,13 @@ def test_headline_and_lead_of_a_long_body(spark):
     assert got == {i: f"Headline\nLead\n{b}" for i, b in enumerate(bodies)}
 
 
+def test_controls_inside_an_article(spark):
+    page = ("<article><p>Before the controls.</p><button>Press</button><select><option>One<option>Two"
+            "</select><menu><li>Copy</menu><dialog><p>Do you agree?</p></dialog><p>After them.</p></article>")
+    got = texts(spark, [(1, "http://f.example/", FRAME.format(page))])
+    assert got == {1: "Before the controls.\nAfter them."}
+
+
 def test_odd_pages(spark):
     got = texts(spark, [(1, None, None), (2, "", ""), (3, "not a url", "plain words < 5 and > 3"),
                         (4, "http://c.example", "<div><p>cut in the mid"), (4, "http://c.example", "<!-- x"),

@@ -29,6 +29,13 @@ ALPHABETS = [("^[0-9a-f]+$", DIGITS + "abcdef"), ("^[0-9A-F]+$", DIGITS + "ABCDE
              ("^[A-Z0-9]+$", UPPER + DIGITS), ("^[A-Za-z0-9_-]+$", UPPER + LOWER + DIGITS + "-_"),
              ("", UPPER + LOWER + DIGITS + "+/")]
 FALSE_DISCOVERY_RATE = 0.05
+# Neighbouring letters and digits, and those between which the kind changes as it
+# seldom does in words and numbers: capitals that begin a word do not count.
+PAIR = "[A-Za-z0-9](?=[A-Za-z0-9])"
+CHANGE = "[a-z](?=[A-Z](?![a-z]))|[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"
+# Share of such changes in names made of words and numbers, at most; random
+# strings have three times as many in every encoding.
+NAME_CHANGES = 0.1
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,found:string>>"
 
 
@@ -65,6 +72,29 @@ def upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def name_chance(found: Column) -> Column:
+    """How likely a name made of words and numbers would change its kind of character as often."""
+    n = F.regexp_count(found, F.lit(PAIR)).cast("double")
+    changes = F.regexp_count(found, F.lit(CHANGE)).cast("double")
+    rate, share = NAME_CHANGES, changes / F.greatest(n, F.lit(1.0))
+    rest = F.greatest(1 - share, F.lit(1e-9))
+    bound = F.exp(-n * (share * F.log(F.greatest(share, F.lit(1e-9)) / rate)
+                        + rest * F.log(rest / (1 - rate))))
+
+    def step(done: Column, i: Column) -> Column:
+        term = done["term"] * (n - i + 1) / i * (rate / (1 - rate))
+        return F.struct(term.alias("term"),
+                        (done["below"] + F.when(i < changes, term).otherwise(0.0)).alias("below"))
+
+    # The binomial tail; of long strings its Chernoff bound.
+    none = F.pow(F.lit(1 - rate), n)
+    tail = 1 - F.aggregate(F.sequence(F.lit(1), F.greatest(changes, F.lit(1.0)).cast("int")),
+                           F.struct(none.alias("term"), none.alias("below")), step,
+                           lambda done: done["below"])
+    return (F.when(share <= rate, 1.0).when(n > 200, bound)
+            .otherwise(F.least(F.greatest(tail, F.lit(1e-12)), bound)))
+
+
 def battery(spans: Column) -> Column:
     """Each span with ``p``: how likely random data would look less random than it does.
 
@@ -72,6 +102,7 @@ def battery(spans: Column) -> Column:
     holds the string: chi-squared uniformity over equal parts of the
     alphabet, the number of runs above and below its middle, and the
     correlation of neighbours.  ``p`` is the least of the three, times three.
+    ``name`` is the chance that a name made of words and numbers looks like it.
     """
     def encoded(span: Column) -> Column:
         plain = F.regexp_replace(span["found"], "=+$", "")
@@ -114,7 +145,8 @@ def battery(spans: Column) -> Column:
         runs = F.abs(x["runs"] - mean - 1) / spread
         serial = F.abs(x["product"]) / ((x["m"] * x["m"] - 1) / 12 * F.sqrt(n - 1))
         least = F.least(upper_tail(uneven), 2 * upper_tail(runs), 2 * upper_tail(serial))
-        return F.struct(x["span"].alias("span"), F.least(3 * least, F.lit(1.0)).alias("p"))
+        return F.struct(x["span"].alias("span"), F.least(3 * least, F.lit(1.0)).alias("p"),
+                        name_chance(x["span"]["found"]).alias("name"))
 
     found = spans
     for stage in (encoded, valued, measured, scored):
@@ -136,16 +168,32 @@ def length_band(span: Column) -> Column:
     return F.floor(F.log2(F.length(span["found"])) * 2)
 
 
+def rejected(strings: DataFrame, chance: str, rate: float) -> Column:
+    """Map from each band of lengths to the step from which on ``chance`` is too small.
+
+    The Benjamini-Hochberg rule over the distinct strings of the band.
+    """
+    # At most one row per band and step from here on, a few hundred bands' steps in all.
+    counts = strings.groupBy("band", F.col(chance).alias("step")).agg(F.count("*").alias("n"))
+    band = Window.partitionBy("band")
+    limits = {r["band"]: r["step"] for r in counts.withColumns({
+        "least": F.sum("n").over(band.orderBy(F.desc("step"))), "all": F.sum("n").over(band)})
+        .where(F.pow(F.lit(10.0), -F.col("step") / STEPS) <= rate * F.col("least") / F.col("all"))
+        .groupBy("band").agg(F.min("step").alias("step")).collect()} or {-1: 0}
+    return F.create_map(*[F.lit(x) for item in limits.items() for x in item])
+
+
 def with_secret_spans(docs: DataFrame, text: str = "text", keep_text: bool = True,
                       rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add ``spans``: the secrets in each whole text, in order of their start.
 
     Passwords and tokens after a keyword, access keys and long hex strings
-    are found by shape.  Other long strings of letters and digits count as
-    secrets unless the test battery shows that they are not random.  Strings
-    are cleared under the Benjamini-Hochberg rule within each band of
-    lengths, over the whole table: of those cleared, at most the share
-    ``rate`` is expected to be random after all.
+    are found by shape.  Another long string of letters and digits counts as a
+    secret if it is shown not to be a name made of words and numbers, and the
+    test battery does not show that it is not random either.  Both are decided
+    under the Benjamini-Hochberg rule within each band of lengths, over the
+    distinct strings of the whole table: of those shown not to be names, at
+    most the share ``rate`` is expected to be names after all.
 
     A null or empty text has an empty array.  Repeated rows are all kept.  The
     text itself is left out if ``keep_text`` is false.
@@ -163,20 +211,15 @@ def with_secret_spans(docs: DataFrame, text: str = "text", keep_text: bool = Tru
     tested = written(found.select(*[column(c) for c in kept], "__known",
                                   battery(new).alias("__tested")), "secrets")
 
-    counts = (tested.select(F.explode("__tested").alias("t"))
-              .groupBy(length_band(F.col("t.span")).alias("band"), step_of(F.col("t.p")).alias("step"))
-              .agg(F.count("*").alias("n")))
-    # At most one row per band and step from here on, a few hundred bands' steps in all.
-    band = Window.partitionBy("band")
-    cleared = (counts.withColumns({
-        "least": F.sum("n").over(band.orderBy(F.desc("step"))), "all": F.sum("n").over(band)})
-        .where(F.pow(F.lit(10.0), -F.col("step") / STEPS)
-               <= rate * F.col("least") / F.col("all"))
-        .groupBy("band").agg(F.min("step").alias("step")).collect())
-    limits = {r["band"]: r["step"] for r in cleared} or {-1: 0}
-    limit = F.create_map(*[F.lit(x) for item in limits.items() for x in item])
-    random = F.transform(F.filter("__tested", lambda t: step_of(t["p"]) < F.coalesce(
-        F.element_at(limit, length_band(t["span"])), F.lit(LAST_STEP + 1))),
+    strings = written(tested.select(F.explode("__tested").alias("t")).select(
+        F.col("t.span.found").alias("found"), length_band(F.col("t.span")).alias("band"),
+        step_of(F.col("t.p")).alias("p"), step_of(F.col("t.name")).alias("name")).distinct()
+        .drop("found"), "strings")
+    never = F.lit(LAST_STEP + 1)
+    not_random, not_name = rejected(strings, "p", rate), rejected(strings, "name", rate)
+    random = F.transform(F.filter("__tested", lambda t: (
+        step_of(t["p"]) < F.coalesce(F.element_at(not_random, length_band(t["span"])), never))
+        & (step_of(t["name"]) >= F.coalesce(F.element_at(not_name, length_band(t["span"])), never))),
         lambda t: t["span"])
     return tested.select(
         *[column(c) for c in kept], F.array_sort(F.concat("__known", random)).alias("spans"))

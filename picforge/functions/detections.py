@@ -12,6 +12,16 @@ _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 CONFIDENCE_TYPE = "decimal(38,18)"
 
 
+# A number outside strings; whole strings are passed over from the last match on.
+_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)')
+
+
+def parse_spelled(text: Column) -> Column:
+    """``parse_whole`` with every number as a string, spelled as in the text (``95.50``, ``9.5e1``)."""
+    return parse_whole(F.regexp_replace(text, _NUMBER, '$1"$2"'))
+
+
 def products_array(doc: Column) -> Column:
     """``Products`` of a parsed document as a variant array.
 
@@ -21,16 +31,17 @@ def products_array(doc: Column) -> Column:
     """
     pv = F.try_variant_get(doc, "$.Products", "variant")
     is_array = F.try_variant_get(pv, "$[0]", "variant").isNotNull()
-    return F.when(is_array, pv).otherwise(parse_whole(F.try_variant_get(pv, "$", "string")))
+    return F.when(is_array, pv).otherwise(parse_spelled(F.try_variant_get(pv, "$", "string")))
 
 
 def first_product(respond: Column) -> Column:
     """Element 0 of ``Products`` as a variant, parsing ``respond`` once and strictly.
 
     Only strict JSON counts (double-quoted strings, nothing after the value);
-    navigation inside the variant needs no further parsing.
+    navigation inside the variant needs no further parsing.  Numbers are strings
+    in it, spelled as in the text.
     """
-    return F.try_variant_get(products_array(parse_whole(respond)), "$[0]", "variant")
+    return F.try_variant_get(products_array(parse_spelled(respond)), "$[0]", "variant")
 
 
 def is_object(v: Column) -> Column:
@@ -39,8 +50,7 @@ def is_object(v: Column) -> Column:
 
 
 def field_text(v: Column, field: str) -> Column:
-    """A field of a variant object as text: strings unescaped, numbers as JSON
-    text, JSON null or a missing field as null."""
+    """A field of a variant object as text: strings unescaped, JSON null or a missing field as null."""
     return F.try_variant_get(v, f"$.{field}", "string")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picforge.functions.detections import (
@@ -98,6 +98,11 @@ def manifest(detections: DataFrame, rules: DataFrame, k: int | None = TOP_K,
         "rel_path", label_path(F.col("cid"), F.col("stem")))
 
 
+def bad_detection_input() -> Column:
+    """A detection without an object key or a file name in it."""
+    return F.col("object_key").isNull() | (F.col("stem") == "")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -252,9 +257,8 @@ def detection_dataset_export(spark: SparkSession, tables_dir: str, limit: int |
     m = m.select("cid", "seq", "object_key", "rel_path", "stem")
     fresh_root, outcomes = run_paths(spark, "detection-export")
     url = object_url(F.col("object_key"), base)
-    bad = F.col("object_key").isNull() | (F.col("stem") == "")
     existing = present_paths(spark, read_table(spark, tables_dir, "existing_files"), root)
-    out = export(m, bad_input=bad, existing=existing,
+    out = export(m, bad_input=bad_detection_input(), existing=existing,
                  blobs=None if transport else read_table(spark, tables_dir, "blobs"),
                  root=root or fresh_root, outcomes_path=outcomes, transport=transport,
                  url=url, winner_order=["_url", "cid", "seq"], require_http=False)

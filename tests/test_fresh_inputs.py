@@ -1,12 +1,13 @@
 """Jobs see tables as they are at the call, in one file or a folder of part files."""
 
+import json
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from picforge.functions.detections import field_text, first_product
+from picforge.functions.detections import confidence_value, field_text, first_product
 from picforge.functions.replies import first_url
 from picforge.operators import fetch
 from picforge.operators.files import fetch_and_write, write_one
@@ -66,6 +67,28 @@ def test_only_whole_json_counts(spark):
     assert row[0] is None
 
 
+def test_numbers_keep_their_spelling(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spelled = ["95.50", "90.0", "9.5e1", "1E2", "98", "-0", "12345678901234567890123"]
+    texts = [f'{{"Box":[1.50,"2.50, \\"3.50"],"Products":[{{"Confidence": {n} }}]}}' for n in spelled]
+    texts += [json.dumps({"Products": f'[{{"Confidence":{n}}}]'}) for n in spelled]
+    col = F.col("r")
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, r string").select(
+        "i", field_text(first_product(col), "Confidence").alias("text")).withColumn(
+        "value", confidence_value(F.col("text"))).orderBy("i").collect()
+    assert [r["text"] for r in got] == spelled * 2
+    assert [r["value"] is None for r in got[:4]] == [False, False, True, True]
+
+
+def test_long_and_faulty_texts(spark):
+    note = '"{}' * 100_000 + "7"
+    long = json.dumps({"Note": note, "More": [["x", "-"]] * 20_000, "Products": [{"Confidence": 7}]})
+    texts = [long] + [f'{{"Products":[{{"Confidence":{n}}}]}}' for n in ("01", "1.", "+1", "1 2", "-", "NaN")]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, r string").select(
+        field_text(first_product(F.col("r")), "Confidence")).collect()
+    assert [r[0] for r in rows] == ["7"] + [None] * 6
+
+
 def test_file_names_up_to_the_limit(tmp_path):
     root = str(tmp_path)
     for name in ("a" * 251 + ".jpg", "back\\slash.jpg"):

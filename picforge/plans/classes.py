@@ -21,7 +21,7 @@ from picforge.operators.selection import (
     rows_of_groups, with_live_account,
 )
 from picforge.operators.validation import validate_accounts, validate_pictures
-from picforge.plans.exports import export, present_paths, run_paths
+from picforge.plans.exports import export, run_paths
 from picforge.plans.replies import resolve_sql
 from picforge.session import apply_job_settings, broadcast_if_small, new_run_dir
 from picforge.sources.tables import read_table
@@ -243,8 +243,7 @@ def _class_export(spark: SparkSession, tables_dir: str, m: DataFrame, purpose: s
     target = root or fresh_root
     blobs = None if transport is not None else read_table(spark, tables_dir, "blobs")
     out = export(m.select(*MANIFEST_COLUMNS), bad_input=bad_picture_input(),
-                 existing=present_paths(spark, read_table(spark, tables_dir, "existing_files"), root),
-                 blobs=blobs, root=target,
+                 existing=read_table(spark, tables_dir, "existing_files"), blobs=blobs, root=target,
                  outcomes_path=outcomes,
                  replies=read_table(spark, tables_dir, "resolver_responses"),
                  transport=transport)

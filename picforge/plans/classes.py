@@ -238,10 +238,11 @@ def missing_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _class_export(spark: SparkSession, tables_dir: str, m: DataFrame, purpose: str,
-                  root: str | None, transport=None) -> DataFrame:
+                  root: str | None, transport=None, blobs: DataFrame | None = None) -> DataFrame:
     fresh_root, outcomes = run_paths(spark, purpose)
     target = root or fresh_root
-    blobs = None if transport is not None else read_table(spark, tables_dir, "blobs")
+    if transport is None and blobs is None:
+        blobs = read_table(spark, tables_dir, "blobs")
     out = export(m.select(*MANIFEST_COLUMNS), bad_input=bad_picture_input(),
                  existing=read_table(spark, tables_dir, "existing_files"), blobs=blobs, root=target,
                  outcomes_path=outcomes,
@@ -251,23 +252,25 @@ def _class_export(spark: SparkSession, tables_dir: str, m: DataFrame, purpose: s
 
 
 def class_dataset_export(spark: SparkSession, tables_dir: str, root: str | None = None,
-                         lo: int = LOWER_BOUND, transport=None) -> DataFrame:
+                         lo: int = LOWER_BOUND, transport=None,
+                         blobs: DataFrame | None = None) -> DataFrame:
     """Export pictures of large classes from ``lo`` up as ``class/fileid.jpg``.
 
     With ``root`` the files go there and files already under it count as
     present, so a rerun into the same root resumes an interrupted export;
     without it a fresh folder under the work folder is used.  Bytes come from
-    the ``blobs`` table, or from ``transport(url)`` on executors when given.
+    the table ``blobs`` (default: the extract), or from ``transport(url)`` on
+    executors when given.
     """
     return _class_export(spark, tables_dir, class_manifest(spark, tables_dir, lo=lo),
-                         "class-export", root, transport)
+                         "class-export", root, transport, blobs)
 
 
 def class_range_dataset_export(spark: SparkSession, tables_dir: str, root: str | None = None,
-                               transport=None) -> DataFrame:
+                               transport=None, blobs: DataFrame | None = None) -> DataFrame:
     """Export pictures of large classes strictly between 1090 and 1890."""
     return _class_export(spark, tables_dir, class_range_manifest(spark, tables_dir),
-                         "class-range-export", root, transport)
+                         "class-range-export", root, transport, blobs)
 
 
 def export_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

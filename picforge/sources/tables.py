@@ -65,6 +65,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def store_bucketed(table: DataFrame, name: str, key: str = "url", buckets: int = 1024) -> DataFrame:
+    """Save ``table`` in the warehouse in buckets of ``key`` and return it as stored.
+
+    Joins on ``key`` then move only their other side.  Exports take the stored
+    ``blobs`` as an argument: image bytes are written once here and are not
+    shuffled again by any export.
+    """
+    table.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    return table.sparkSession.table(name)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               predicates: list[str] | None = None) -> DataFrame:
     """Read a database table or query.

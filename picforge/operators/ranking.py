@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from picforge.session import broadcast_if_small
+from picforge.session import broadcast_if_small, materialize
 
 
 GROUP_PARTS = 64
@@ -72,11 +72,10 @@ def spread_numbering(df: DataFrame, key: str, order: list[Column], seq: str = "s
     sort_cols = [F.col(key).asc_nulls_first(), *order]
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     # monotonically_increasing_id is (partition << 33) + index within the partition.
-    # The numbered slices are used twice (slice sizes, then the rows), so they
-    # are cached; a lost executor recomputes its part from the same sorted input.
-    indexed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+    # The numbered slices are used twice (slice sizes, then the rows), so they are written.
+    indexed = materialize(ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
-    ).persist()
+    ), "numbered")
     slices = indexed.groupBy("_part", key).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

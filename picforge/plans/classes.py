@@ -21,7 +21,7 @@ from picforge.operators.selection import (
     rows_of_groups, with_live_account,
 )
 from picforge.operators.validation import validate_accounts, validate_pictures
-from picforge.plans.exports import export, run_paths
+from picforge.plans.exports import export, run_paths, summarized
 from picforge.plans.replies import resolve_sql
 from picforge.session import apply_job_settings, broadcast_if_small, new_run_dir
 from picforge.sources.tables import read_table
@@ -273,12 +273,12 @@ def class_range_dataset_export(spark: SparkSession, tables_dir: str, root: str |
                          "class-range-export", root, transport, blobs)
 
 
-def export_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class export outcomes counted per class and status, with bytes written."""
-    out = class_dataset_export(spark, tables_dir)
-    return out.groupBy("stdclassid", "status").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("long").alias("n_bytes"))
+def export_run_summary(spark: SparkSession, tables_dir: str, exported: DataFrame | None = None) -> DataFrame:
+    """Class export outcomes counted per class and status, with bytes written.
+
+    ``exported`` is what a finished export returned; without it one is run.
+    """
+    return summarized(class_dataset_export(spark, tables_dir) if exported is None else exported, "stdclassid")
 
 
 def export_coverage_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from picforge.functions.paths import DEFAULT_OBJECT_BASE, label_path
 from picforge.functions.regex import java_pattern, pattern_is_valid
 from picforge.operators.files import list_files, write_files
 from picforge.operators.ranking import number_within_groups, top_per_group
-from picforge.plans.exports import export, run_paths
-from picforge.session import apply_job_settings, broadcast_if_small, small_side, spread
+from picforge.plans.exports import export, run_paths, summarized
+from picforge.session import apply_job_settings, broadcast_if_small, materialize, small_side, spread
 from picforge.sources.tables import read_table
 
 CONFIDENCE_THRESHOLD = 90
@@ -90,7 +90,8 @@ def manifest(detections: DataFrame, rules: DataFrame, k: int | None = TOP_K,
     """Ranked labelled detections with ``seq``, ``stem`` and ``rel_path`` (``k=None`` keeps all)."""
     labelled = confident_labels(detections, rules, threshold)
     if k is None:
-        ranked = number_within_groups(labelled, "cid", _rank_order())
+        # Numbering first measures the groups; written rows are not parsed again for that.
+        ranked = number_within_groups(materialize(labelled, "labelled"), "cid", _rank_order())
     else:
         ranked = top_per_group(labelled, "cid", _rank_order(), k)
     stem = file_stem(F.col("object_key"))
@@ -265,13 +266,14 @@ def detection_dataset_export(spark: SparkSession, tables_dir: str, limit: int |
     return out.select("cid", "seq", "object_key", "rel_path", "url", "status", "n_bytes")
 
 
-def detection_export_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detection_export_run_summary(spark: SparkSession, tables_dir: str,
+                                 exported: DataFrame | None = None) -> DataFrame:
     """Outcomes of the full detection export (no per-run cap) per label class and status,
-    with bytes written: how much of each class's top-k set is on disk or failing."""
-    out = detection_dataset_export(spark, tables_dir, limit=None)
-    return out.groupBy("cid", "status").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("long").alias("n_bytes"))
+    with bytes written: how much of each class's top-k set is on disk or failing.
+
+    ``exported`` is what a finished export returned; without it one is run.
+    """
+    return summarized(detection_dataset_export(spark, tables_dir, limit=None) if exported is None else exported, "cid")
 
 
 def detections_ingest_validated(spark: SparkSession, tables_dir: str,

@@ -17,6 +17,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small shuffles stay spread over all cores: JSON is parsed after some of them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let the optimizer plan a per-group limit (map-side top-k) for k up to 5000,
     # so the 4999-per-class cut runs before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",

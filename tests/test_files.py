@@ -123,12 +123,13 @@ def test_detection_export_resumes_in_same_root(spark, data_root):
 
 def test_detection_export_summary_adds_up(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
-    rows = detections.detection_dataset_export(spark, tables, limit=None).collect()
+    exported = detections.detection_dataset_export(spark, tables, limit=None)
+    rows = exported.collect()
     want = Counter()
     sizes = Counter()
     for r in rows:
         want[(r.cid, r.status)] += 1
         sizes[(r.cid, r.status)] += r.n_bytes or 0
     got = {(r.cid, r.status): (r.n_rows, r.n_bytes)
-           for r in detections.detection_export_run_summary(spark, tables).collect()}
+           for r in detections.detection_export_run_summary(spark, tables, exported).collect()}
     assert got == {k: (n, sizes[k]) for k, n in want.items()}

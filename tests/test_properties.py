@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from picforge.operators.ranking import number_within_groups, spread_numbering, top_per_group
 from picforge.plans import classes, detections, tenants
+from picforge.session import new_run_dir
+from picforge.sources.tables import read_table
 from tests import brute
 from tests.compare import rows_of
 
@@ -67,7 +69,8 @@ def test_backfill_keeps_rows_and_is_idempotent(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     first = backfill.top_styles_url_backfill(spark, tables)
     assert first.count() == len(brute.table(tables, "top_styles"))
-    again = backfill.backfill_rerun_after_stop(spark, tables, snapshot=first)
+    accounts, replies = (read_table(spark, tables, t) for t in ("accounts", "resolver_responses"))
+    again = backfill.backfill(first, accounts, replies, backfill.TOP_KEYS, "a14", new_run_dir(spark, "again"))
     assert rows_of(again) == rows_of(first)
 
 

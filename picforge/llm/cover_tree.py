@@ -124,20 +124,20 @@ def nearest_by_product(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS,
 
     ``vector`` holds whole numbers.  Every query meets every row with another
     id, block by block; blocks are dealt by a hash and have a bounded size.
-    Ties go to the smaller id.  Rows with a null id or vector, with a null
-    component or with another length than most rows take no part; rows that
-    repeat both id and vector count once.
+    Ties go to the smaller id.  Rows with a null id or vector or with a null
+    component take no part; a vector shorter than others counts as if it went
+    on with zeros; rows that repeat both id and vector count once.
     """
     bound_batches(vectors.sparkSession)
     rows = (vectors.select(F.col(vec_id).cast("long").alias("id"),
                            F.col(vector).cast("array<double>").alias("v"), queries.alias("asks"))
             .where("id is not null and v is not null and not exists(v, x -> x is null)").distinct())
-    sizes = rows.groupBy(F.size("v").alias("size")).agg(
-        F.count("*").alias("n"), F.count_if("asks").alias("asking")).orderBy(F.desc("n"), "size")
-    usual = sizes.first() or {"size": 0, "n": 0, "asking": 0}
-    rows = rows.where(F.size("v") == usual["size"])
-    blocks = max(1, math.ceil(usual["n"] / data_block))
-    groups = max(1, math.ceil(usual["asking"] / query_block))
+    found = rows.agg(F.max(F.size("v")).alias("size"), F.count("*").alias("n"),
+                     F.count_if("asks").alias("asking")).first()
+    missing = F.array_repeat(F.lit(0.0), F.lit(found["size"] or 0) - F.size("v"))
+    rows = rows.withColumn("v", F.concat("v", missing))
+    blocks = max(1, math.ceil(found["n"] / data_block))
+    groups = max(1, math.ceil(found["asking"] / query_block))
     place = F.xxhash64("id", "v")
     held = rows.select("id", "v", F.pmod(place, F.lit(blocks)).cast("int").alias("block"),
                        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))

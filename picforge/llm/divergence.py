@@ -237,8 +237,9 @@ def with_quality(docs: DataFrame, references: References, text: str = "text",
             for word in common & counted.keys():
                 shares[columns[word]] = counted[word] / n
             shares[-1] = 1 - shares.sum()
-            return (*found, float(distance(class_shares(data), references.classes).min()),
-                    float(distance(shares, references.shares).min()))
+            apart = np.array([distance(class_shares(data), references.classes),
+                              distance(shares, references.shares)])
+            return (*found, *apart[:, apart.sum(axis=0).argmin()].tolist())     # of one language
 
         return lambda texts: (list(map(list, zip(*map(measure, texts.to_pylist()))))
                               if len(texts) else [[]] * len(fields))

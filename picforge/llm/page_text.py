@@ -13,10 +13,12 @@ from pyspark.sql import types as T
 from picforge.llm.tables import column, map_column, read, written
 
 # Comments, elements whose content is not text (up to their end tag or the end
-# of the page), and tags with their attributes.
+# of the page), and tags with their attributes.  A drawing may be closed by its
+# own tag and ends where the page goes on with ordinary elements.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|title|iframe)\b[^>]*>"
-    r".*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*(?<=/)>"
+    r"|<svg(?=[\s>])[^>]*>.*?(?:</svg\s*>|\Z|(?=</?(?:p|div|h[1-6]|[uod]l|li|table|span|img|article|section)[\s/>]))"
+    r"|<(script|style|template|noscript|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)""",
     re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

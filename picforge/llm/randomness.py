@@ -86,13 +86,12 @@ def name_chance(found: Column) -> Column:
         return F.struct(term.alias("term"),
                         (done["below"] + F.when(i < changes, term).otherwise(0.0)).alias("below"))
 
-    # The binomial tail; of long strings its Chernoff bound.
+    # The binomial tail; where rounding hides it, the Chernoff bound is lower.
     none = F.pow(F.lit(1 - rate), n)
     tail = 1 - F.aggregate(F.sequence(F.lit(1), F.greatest(changes, F.lit(1.0)).cast("int")),
                            F.struct(none.alias("term"), none.alias("below")), step,
                            lambda done: done["below"])
-    return (F.when(share <= rate, 1.0).when(n > 200, bound)
-            .otherwise(F.least(F.greatest(tail, F.lit(1e-12)), bound)))
+    return F.when(share <= rate, 1.0).otherwise(F.least(F.greatest(tail, F.lit(1e-12)), bound))
 
 
 def battery(spans: Column) -> Column:

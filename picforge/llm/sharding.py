@@ -6,11 +6,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from picforge.llm.tables import bound_batches, column, other_columns, read, written
+from picforge.llm.tables import bound_batches, column, other_columns, read, small_or_not, written
 
 SHARDS = 24
 # Bytes of text that one bucket holds on average; a task shuffles it in memory.
@@ -35,7 +35,7 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 17,
     spark = docs.sparkSession
     bound_batches(spark)
     kept = other_columns(docs, ["shard", "slot"])
-    size = docs.agg(F.sum(F.octet_length(column(text)) + 64)).first()[0] or 0
+    size = docs.agg(F.sum(F.coalesce(F.octet_length(column(text)), F.lit(0)) + 64)).first()[0] or 0
     buckets = max(1, math.ceil(size / bucket_bytes))
     scattered = (docs.select(*[column(c).alias(f"c{i}") for i, c in enumerate(kept)],
                              F.monotonically_increasing_id().alias("row"))
@@ -52,14 +52,11 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 17,
 
     done = written(scattered.groupBy("bucket").applyInArrow(shuffle, schema), "shuffled")
     # One row per bucket: how many rows come before it.
-    sizes = sorted((r["bucket"], r["count"]) for r in done.groupBy("bucket").count().collect())
-    before, offsets = 0, []
-    for bucket, rows in sizes:
-        offsets.append((bucket, before))
-        before += rows
-    offsets = spark.createDataFrame(offsets, "bucket int, before long")
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = written(done.groupBy("bucket").count().select(
+        "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")), "offsets")
     place = F.col("before") + F.col("place")
-    return done.join(F.broadcast(offsets), "bucket").select(
+    return done.join(small_or_not(offsets), "bucket").select(
         *[F.col(f"c{i}").alias(c) for i, c in enumerate(kept)],
         (place % shards).cast("int").alias("shard"),
         F.floor(place / shards).cast("long").alias("slot"))

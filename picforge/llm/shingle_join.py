@@ -31,13 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from picforge.llm.components import connected_components
-from picforge.llm.tables import bound_batches, column, map_column, read, written
+from picforge.llm.tables import bound_batches, column, map_column, read, renamed, small_or_not, written
 
 PROBES = 48
 # Shingles that one task compares; larger candidate groups are split.
 GROUP_SHINGLES = 4_000_000
-# Rows of a written table that may be sent to every task (about 16 bytes each).
-BROADCAST_ROWS = 1_000_000
 
 
 class Similarity(NamedTuple):
@@ -239,11 +237,6 @@ def linked_groups(sets: list[np.ndarray], similar: Similarity) -> list[int]:
     return [find(i) for i in range(len(sets))]
 
 
-def small_or_not(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A written table, with the hint to send it to all tasks if it has few enough rows."""
-    return F.broadcast(df) if df.count() <= rows else df
-
-
 def set_components(docs: DataFrame, sketches: DataFrame, similar: Similarity,
                    text: str = "text") -> DataFrame:
     """``set_key`` and ``root``, for all shingle sets linked to another one.
@@ -286,13 +279,14 @@ def set_components(docs: DataFrame, sketches: DataFrame, similar: Similarity,
 
 
 def document_groups(docs: DataFrame, similar: Similarity = Similarity(), doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Each document's number of shingles and the smallest id that links reach from it.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, a row for each row
     of ``docs``.  Documents without words (null texts too) are linked with
     nothing and keep their own id.  Rows with a null id take part; a group
-    without any id has a null ``component_id``.
+    without any id has a null ``component_id``.  ``keep`` may add ``set_key``,
+    equal for texts with equal shingles.
     """
     fields, start = shingle_fields(similar, probes=True)
     sketches = written(map_column(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
@@ -307,7 +301,7 @@ def document_groups(docs: DataFrame, similar: Similarity = Similarity(), doc_id:
     labels = written(first.join(small_or_not(several), "root").select("set_key", "component_id"),
                      "labels")
     return sketches.join(small_or_not(labels), "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *keep)
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,17 +313,23 @@ def without_near_copies(docs: DataFrame, similar: Similarity = Similarity(5, 80)
                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one document of each linked group, the one with the smallest id.
 
-    Of rows that repeat both id and text one stays.  Rows without an id stay.
+    Where an id repeats, each of its rows is judged by its own text; of rows
+    that repeat id and text one stays.  Rows without an id stay.
     """
-    own = [column(c) for c in docs.columns]
-    groups = written(document_groups(docs, similar, doc_id, text), "documents")
-    others = written(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id))
-                     .distinct(), "removed")
-    kept = docs.join(small_or_not(others), doc_id, "left_anti")
-    again = written(groups.where("doc_id is not null").groupBy(F.col("doc_id").alias(doc_id)).count()
-                    .where("count > 1").select(doc_id), "repeated")
+    docs, as_before = renamed(docs, [doc_id, text])
+    groups = written(document_groups(docs, similar, doc_id, text, keep=("set_key",)), "documents")
+    again = written(groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("__id")).count()
+                    .where("count > 1").select("__id"), "repeated")
+    others = written(groups.where("doc_id <> component_id").select(
+        F.col("doc_id").alias("__other"), F.col("set_key").alias("__set")).distinct(), "removed")
+    others = small_or_not(others)
     if again.isEmpty():
-        return kept.select(*own)
+        return as_before(docs.join(others, docs[doc_id] == others["__other"], "left_anti"))
     again = small_or_not(again)
-    once = kept.join(again, doc_id, "left_semi").dropDuplicates([doc_id, text])
-    return kept.join(again, doc_id, "left_anti").select(*own).unionByName(once.select(*own))
+    fields, start = shingle_fields(similar)
+    several = docs.join(again, docs[doc_id] == again["__id"], "left_semi").dropDuplicates([doc_id, text])
+    several = map_column(several.withColumn("__text", column(text)), "__text", fields, start, drop=["__text"])
+    once = docs.join(again, docs[doc_id] == again["__id"], "left_anti")
+    return as_before(once.join(others, once[doc_id] == others["__other"], "left_anti")).unionByName(
+        as_before(several.join(others, (several[doc_id] == others["__other"])
+                               & (several["set_key"] == others["__set"]), "left_anti")))

@@ -27,15 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from picforge.llm.components import connected_components
-from picforge.llm.tables import column, map_column, read, written
+from picforge.llm.tables import column, map_column, read, small_or_not, written
 
 WORDS = 3
 DISTANCE = 2
 SEED = 42
 # Hashes whose bits are counted at once, so that a long text needs little memory.
 COUNTED_AT_ONCE = 1 << 16
-# Rows of a written table that may be sent to every task (about 16 bytes each).
-BROADCAST_ROWS = 1_000_000
 
 
 def signed(bits: int) -> int:
@@ -73,11 +71,6 @@ def with_fingerprint(docs: DataFrame, words: int = WORDS, text: str = "text",
     return map_column(docs, text, [T.StructField("fingerprint", T.LongType())], start, drop=drop)
 
 
-def small_or_not(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A written table, with the hint to send it to all tasks if it has few enough rows."""
-    return F.broadcast(df) if df.count() <= rows else df
-
-
 def equal_blocks(distance: int) -> list[int]:
     """Masks of every two of the ``distance`` + 2 blocks."""
     cuts = [64 * i // (distance + 2) for i in range(distance + 3)]

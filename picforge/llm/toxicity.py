@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from picforge.llm.tables import column, in_arrow, map_column, read
+from picforge.llm.tables import column, in_arrow, map_column, read, written
 
 # Labelled documents that the lexicon is learned from, at most.
 TRAINING_ROWS = 20_000
@@ -113,8 +113,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, text: str = "text") -> Lex
     ``labels`` must be a bounded set of rows (see ``training_labels``); it is
     sent to every task.  Without toxic and clean examples the lexicon is empty.
     """
-    sample = (docs.select("doc_id", column(text).alias("text"))
-              .join(F.broadcast(labels), "doc_id").dropDuplicates(["text", "toxic"]))
+    # Written, because the terms and the curve are both learned from it.
+    sample = written(docs.select("doc_id", column(text).alias("text"))
+                     .join(F.broadcast(labels), "doc_id").dropDuplicates(["text", "toxic"]), "examples")
     schema = T.StructType([T.StructField("stem", T.StringType()),
                            T.StructField("toxic", T.LongType()), T.StructField("all", T.LongType())])
 

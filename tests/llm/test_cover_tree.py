@@ -26,8 +26,9 @@ def test_equals_brute_force(spark, monkeypatch, spread):
     table = spark.createDataFrame(rows + odd, "vec_id long, vector array<long>")
     got = cover_tree.nearest_by_product(table, F.col("vec_id") % 5 == 0, 7, data_block=200,
                                         query_block=50).collect()
-    assert {tuple(r) for r in got} == expected(rows, 5, 7)
-    assert len(got) == 140 * 7
+    # A vector that is too short goes on with zeros.
+    assert {tuple(r) for r in got} == expected(rows + [(1005, [1, 2, 0, 0, 0, 0])], 5, 7)
+    assert len(got) == 141 * 7
 
 
 def test_few_rows(spark):

@@ -1,5 +1,7 @@
 """Main text of pages; all pages here are made up for the tests."""
 
+from html.parser import HTMLParser
+
 from picforge.llm import page_text
 
 FRAME = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script>
@@ -63,6 +65,47 @@ def test_controls_inside_an_article(spark):
     assert got == {1: "Before the controls.\nAfter them."}
 
 
+class PlainParser(HTMLParser):
+    """All text outside scripts, one entry for each paragraph or heading."""
+
+    def __init__(self):
+        super().__init__()
+        self.found, self.skip = [], 0
+
+    def handle_starttag(self, tag, attrs):
+        self.skip += tag in ("script", "style", "svg")
+        if tag in ("p", "h1", "h2"):
+            self.found.append("")
+
+    def handle_startendtag(self, tag, attrs):
+        pass
+
+    def handle_endtag(self, tag):
+        self.skip -= tag in ("script", "style", "svg")
+
+    def handle_data(self, data):
+        if self.found and not self.skip:
+            self.found[-1] += data
+
+
+def test_no_tag_hides_the_rest_of_the_page(spark):
+    pieces = ['<svg class="i"/>', '<svg viewBox="0 0 1 1"><path d="M0"/></svg>', "<title-card>Card</title-card>",
+              "<script-view></script-view>", "<style-guide/>", "<svg-icon name=x></svg-icon>", "<img src=a>"]
+    pages = {}
+    for i in range(12):
+        body = "".join(f"<p>Part {n} {pieces[(i + n) % 7]} of page {i}.</p>" for n in range(3 + i % 5))
+        pages[i] = f"<article><h1>Title {i} {pieces[i % 7]}</h1>{body}</article>"
+    # Over a million characters, and a drawing that is never closed.
+    pages[12] = "<article>" + "".join(f"<p>Line {n} of many plain words.</p>" for n in range(40_000)) + "</article>"
+    got = texts(spark, [(i, f"http://g{i}.example/", FRAME.format(p)) for i, p in pages.items()])
+    for i, page in pages.items():
+        plain = PlainParser()
+        plain.feed(page)
+        assert got[i] == "\n".join(" ".join(t.split()) for t in plain.found), i
+    open_drawing = "<article><p>Before.</p><svg><path><p>After the drawing.</p></article>"
+    assert texts(spark, [(1, "http://h.example/", FRAME.format(open_drawing))]) == {1: "Before.\nAfter the drawing."}
+
+
 def test_odd_pages(spark):
     got = texts(spark, [(1, None, None), (2, "", ""), (3, "not a url", "plain words < 5 and > 3"),
                         (4, "http://c.example", "<div><p>cut in the mid"), (4, "http://c.example", "<!-- x"),

@@ -26,5 +26,19 @@ def test_order_is_random_and_repeatable(documents):
     assert 1350 < rising < 1650
 
 
+def test_null_texts_fill_buckets_too(documents, monkeypatch):
+    sizes = []
+    save = sharding.written
+
+    def noted(df, purpose):
+        out = save(df, purpose)
+        if purpose == "offsets":
+            sizes.append(out.count())
+        return out
+    monkeypatch.setattr(sharding, "written", noted)
+    rows = sharding.shuffled_shards(documents([None] * 1000), 3, bucket_bytes=6400).collect()
+    assert len(rows) == 1000 and sizes == [10]
+
+
 def test_empty_table(documents):
     assert sharding.shuffled_shards(documents([])).collect() == []

@@ -70,6 +70,16 @@ def test_components_of_long_paths(spark):
     assert {r.node: r.root for r in found} == want and len(found) == 600
 
 
+def test_a_repeated_id_keeps_its_own_texts(spark):
+    texts = {c: " ".join(f"{c}{i}" for i in range(40)) for c in "abc"}      # made up for the test
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "c"), (4, "c"), (None, "a")]
+    docs = spark.createDataFrame([(i, texts[c], 0) for i, c in rows], "doc_id long, text string, set_key int")
+    kept = shingle_join.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"][0]) for r in kept.collect()) == [
+        (0, "a"), (1, "a"), (2, "b"), (3, "c")]
+
+
 def test_empty_table(documents):
     assert shingle_join.document_groups(documents([])).collect() == []
-    assert [r.component_id for r in shingle_join.document_groups(documents([None, ""])).collect()] == [0, 1]
+    assert sorted(r.component_id for r in shingle_join.document_groups(documents([None, ""])).collect()) == [0, 1]

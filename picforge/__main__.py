@@ -18,10 +18,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from picforge.plans import backfill, classes, detections, replies, status, tenants
+from picforge.plans import backfill, classes, datasets, detections, folder_sync, replies, status, tenants
 from picforge.streaming import finished_jobs, url_cache
 
-MODULES = [detections, classes, tenants, backfill, replies, status]
+MODULES = [detections, classes, tenants, backfill, replies, status, datasets, folder_sync]
 STREAMS = {"finished_jobs_stream": finished_jobs.finished_jobs_stream,
            "resolved_url_cache_stream": url_cache.resolved_url_cache_stream}
 

@@ -10,7 +10,9 @@ link the others without comparing all pairs:
 2. Sets that meet, directly or through others, form candidate groups.  Texts
    that merely share a passage or common phrases do not meet.
 3. Inside a group, an inverted index answers T-occurrence queries, and the
-   links found are exact.
+   links found are exact.  A crowded group is dealt over many tasks; a few of
+   its sets go to all of them, so that most members are joined at once, and
+   only the others are compared with the whole group.
 """
 
 from __future__ import annotations
@@ -26,16 +28,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from picforge.llm.components import connected_components
-from picforge.llm.tables import bound_batches, column, map_column, read, renamed, small_or_not, written
+from picforge.llm.tables import (BROADCAST_ROWS, bound_batches, column, map_column, read, renamed,
+                                 small_or_not, written)
 
 PROBES = 48
-# Shingles that one task compares; larger candidate groups are split.
-GROUP_SHINGLES = 4_000_000
+# Sets and their shingles that are compared at once; larger candidate groups are split.
+PART_SETS, PART_SHINGLES = 256, 4_000_000
+LEADERS = 4              # sets of a split group that all its parts hold
 
 
 class Similarity(NamedTuple):
@@ -202,15 +206,17 @@ class ShingleIndex:
         return found
 
 
-def linked_groups(sets: list[np.ndarray], similar: Similarity) -> list[int]:
-    """For each set the first set of its component.
+def linked_groups(sets: list[np.ndarray], similar: Similarity, known: list[int]) -> list[int]:
+    """For each set the first set of its component; sets with equal ``known`` are in one.
 
     Sets outside the largest component are queried until none is left, so
     every link between components is found from one of its ends; a large
     family of copies takes a few queries and not one for each member.
     """
-    index, root = ShingleIndex(sets, similar), list(range(len(sets)))
-    size, asked = [1] * len(sets), [False] * len(sets)
+    first: dict[int, int] = {}
+    root = [first.setdefault(label, i) for i, label in enumerate(known)]
+    size, asked = np.bincount(root, minlength=len(sets)).tolist(), [False] * len(sets)
+    index = ShingleIndex(sets, similar)
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -218,7 +224,7 @@ def linked_groups(sets: list[np.ndarray], similar: Similarity) -> list[int]:
             i = root[i]
         return i
 
-    largest, more = -1, True
+    largest, more = size.index(max(size)), True
     while more:
         more = False
         for i in range(len(sets)):
@@ -230,13 +236,69 @@ def linked_groups(sets: list[np.ndarray], similar: Similarity) -> list[int]:
                 if a != b:
                     root[b] = a
                     size[a] += size[b]
-            top = find(i)
-            if largest < 0 or size[top] > size[find(largest)]:
+            top, largest = find(i), find(largest)
+            if size[top] > size[largest]:
                 largest = top
-            largest = find(largest)
     return [find(i) for i in range(len(sets))]
 
 
+def parts_of(sets: Column, shingles: Column) -> Column:
+    """Parts to make of so many sets with so many shingles."""
+    return F.greatest(F.ceil(sets / PART_SETS), F.ceil(shingles / PART_SHINGLES)).cast("int")
+
+
+def links_within(dealt: DataFrame, similar: Similarity, *task: str) -> DataFrame:
+    """Search the sets of each ``task`` for links.
+
+    Returns every set with its number of shingles, the least set of its
+    component (``root``) and the least leader there (``leader``, may be null).
+    """
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("set_key")
+        keys, values = table["set_key"].to_numpy(), table["values"].combine_chunks()
+        flat, ends = values.values.to_numpy().view(np.uint64), values.offsets.to_numpy()
+        found = linked_groups([flat[a:b] for a, b in zip(ends[:-1], ends[1:])], similar,
+                              table["known"].to_pylist())
+        leader: dict[int, int] = {}
+        for i in np.flatnonzero(table["leads"].to_numpy()).tolist():
+            leader.setdefault(found[i], int(keys[i]))
+        return pa.table({"group": table["group"], "set_key": keys, "n": np.diff(ends).astype(np.int64),
+                         "root": keys[np.array(found)],
+                         "leader": pa.array([leader.get(r) for r in found], pa.int64())})
+
+    return dealt.select(*task, "set_key", "values", "known", "leads").groupBy(*task).applyInArrow(
+        link, "group long, set_key long, n long, root long, leader long")
+
+
+def links_across(sets: DataFrame, links: DataFrame, crowded: DataFrame, similar: Similarity) -> DataFrame:
+    """Links between the parts of crowded groups.
+
+    In each group, the sets joined to its most frequent leader are in one
+    component and need no search among themselves.  All others meet every part.
+    """
+    within = links.join(crowded.select("group", "parts"), "group")
+    main = (within.groupBy("group", "leader").count().where("leader is not null")
+            .groupBy("group").agg(F.max_by("leader", "count").alias("main")))
+    joined = F.coalesce(F.col("leader") == F.col("main"), F.lit(False))
+    members = written(within.join(F.broadcast(main) if crowded.count() <= BROADCAST_ROWS else main, "group")
+                      .dropDuplicates(["set_key"]).withColumn("open", ~joined)
+                      .select("group", "set_key", "n", "parts", "open",
+                              F.when(joined, F.col("main")).otherwise(F.col("root")).alias("known")),
+                      "members")
+    blocks = written(members.where("open").groupBy("group").agg(
+        parts_of(F.count("*"), F.sum("n")).alias("blocks")), "blocks")
+    part = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
+    block = F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks").cast("int")
+    held = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                       lambda i: F.struct(i.alias("i"), part.alias("j")))
+    asks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                       lambda j: F.struct(block.alias("i"), j.alias("j")))
+    dealt = (sets.join(members.join(small_or_not(blocks), "group").drop("group"), "set_key")
+             .withColumn("at", F.explode(F.when(F.col("open"), F.array_union(held, asks)).otherwise(held)))
+             .select("group", "at.i", "at.j", "set_key", "values", "known", F.lit(False).alias("leads")))
+    return links_within(dealt, similar, "group", "i", "j")
+
+
 def set_components(docs: DataFrame, sketches: DataFrame, similar: Similarity,
                    text: str = "text") -> DataFrame:
     """``set_key`` and ``root``, for all shingle sets linked to another one.
@@ -258,24 +320,21 @@ def set_components(docs: DataFrame, sketches: DataFrame, similar: Similarity,
                    .join(small_or_not(groups), "set_key")
                    .groupBy("set_key").agg(F.first("group").alias("group"),
                                            F.first("values").alias("values")), "sets")
-    parts = written(sets.groupBy("group").agg(
-        F.ceil(F.sum(F.size("values")) / GROUP_SHINGLES).cast("int").alias("parts")), "parts")
-    # A group in several parts is compared part by part, each pair of parts in a task.
-    own = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
-    dealt = (sets.join(parts, "group").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "set_key", "values"))
-
-    def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by("set_key")
-        keys, values = table["set_key"].to_numpy(), table["values"].combine_chunks()
-        flat, ends = values.values.to_numpy().view(np.uint64), values.offsets.to_numpy()
-        found = linked_groups([flat[a:b] for a, b in zip(ends[:-1], ends[1:])], similar)
-        return pa.table({"a": keys, "b": keys[np.array(found)]})
-
-    links = written(dealt.groupBy("group", "i", "j").applyInArrow(link, "a long, b long"), "links")
-    return connected_components(links).select(F.col("node").alias("set_key"), "root")
+    leaders = F.array(*[F.min_by("set_key", F.xxhash64("set_key", F.lit(k))) for k in range(LEADERS)])
+    crowded = written(sets.groupBy("group").agg(
+        parts_of(F.count("*"), F.sum(F.size("values"))).alias("parts"), leaders.alias("leaders"))
+        .where("parts > 1"), "crowded")
+    everywhere = F.coalesce(F.array_contains("leaders", F.col("set_key")), F.lit(False))
+    own = F.coalesce(F.pmod(F.xxhash64("set_key"), "parts").cast("int"), F.lit(0))
+    dealt = (sets.join(small_or_not(crowded), "group", "left").withColumn("leads", everywhere)
+             .withColumn("part", F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), F.col("parts") - 1))
+                                           .otherwise(F.array(own))))
+             .withColumn("known", F.col("set_key")))
+    links = written(links_within(dealt, similar, "group", "part"), "links")
+    if not crowded.isEmpty():
+        links = links.unionByName(written(links_across(sets, links, crowded, similar), "links"))
+    edges = links.select(F.col("set_key").alias("a"), F.col("root").alias("b"))
+    return connected_components(edges).select(F.col("node").alias("set_key"), "root")
 
 
 def document_groups(docs: DataFrame, similar: Similarity = Similarity(), doc_id: str = "doc_id",

@@ -42,7 +42,8 @@ def edited(rng, words, edits):
 
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_equals_all_pairs(documents, odd_texts, size, percent, monkeypatch):
-    monkeypatch.setattr(shingle_join, "GROUP_SHINGLES", 20_000)
+    monkeypatch.setattr(shingle_join, "PART_SETS", 8)
+    monkeypatch.setattr(shingle_join, "PART_SHINGLES", 20_000)
     rng = random.Random(size)
     texts = list(odd_texts)
     passage = [f"p{i}" for i in range(60)]
@@ -61,6 +62,27 @@ def test_equals_all_pairs(documents, odd_texts, size, percent, monkeypatch):
     assert len({c for _, c in want.values()}) < 0.8 * len(texts)
 
 
+def test_crowded_group_is_spread(documents, monkeypatch):
+    """A family whose texts drift apart: most are linked only through others, some not at all."""
+    monkeypatch.setattr(shingle_join, "PART_SETS", 20)
+    tasks, within = [], shingle_join.links_within
+
+    def recorded(dealt, similar, *task):
+        tasks.append(dealt.groupBy(*task).count().agg({"count": "max"}).first()[0])
+        return within(dealt, similar, *task)
+
+    monkeypatch.setattr(shingle_join, "links_within", recorded)
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(120)]
+    texts = [edited(rng, words, 1) for _ in range(200)]
+    for _ in range(100):
+        words = edited(rng, words, rng.choice([1, 1, 4])).split(" ")
+        texts.append(" ".join(words))
+    rows = shingle_join.document_groups(documents(texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts, 3, 90)
+    assert len(tasks) == 2 and max(tasks) < 100
+
+
 def test_components_of_long_paths(spark):
     rng = random.Random(1)
     names = rng.sample(range(-5000, 5000), 600)

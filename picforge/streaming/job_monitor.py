@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from picforge.operators.fetch import basic_auth_header, bytes_transport
 from picforge.operators.markup import parse_pages, table_rows
 from picforge.plans.status import MIN_CELLS, named_cells
-from picforge.session import new_run_dir, path_exists
+from picforge.session import in_parts, new_run_dir, path_exists
 
 # From a poll (page_id, server, fetched_at) and request headers to the raw page.
 PageService = Callable[[dict, dict[str, str]], bytes]
@@ -47,7 +47,7 @@ def poll_pages(polls: DataFrame, service: PageService, login: tuple[str, str]) -
     headers = basic_auth_header(*login)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in in_parts(batches):
             pages, errors = [], []
             for poll in pdf.to_dict("records"):
                 page, error = None, None

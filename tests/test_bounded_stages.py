@@ -24,6 +24,12 @@ def python_stage(schema=None):
     return table
 
 
+def test_rows_of_a_few_pages_at_a_time(spark):
+    parse = parse_pages(python_stage(spark.createDataFrame(PAGES[:1]).schema))
+    sizes = [len(part) for part in parse(iter([PAGES]))]
+    assert sum(sizes) == 1000 and max(sizes) <= 200
+
+
 def test_polled_pages_leave_before_all_are_there():
     asked = []
     poll = poll_pages(python_stage(), lambda poll, _: asked.append(poll) or b"page", ("monitor", "made up"))

@@ -11,9 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from picforge.operators.files import WRITTEN, fill_one, list_files, move_one, show_one, write_files
+from picforge.operators.files import WRITTEN, fill_one, list_files, move_one, write_files
 from picforge.operators.selection import lookup
-from picforge.plans.datasets import best_sources, wanted_files
+from picforge.plans.datasets import sources_by_path, wanted_files
 from picforge.session import broadcast_if_small, local_path, materialize, new_run_dir
 from picforge.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def _changer(root: str, ready: str, archive: str):
         if action == "archived":
             return move_one(root, rel_path, archive)
         if action == "added":
-            return show_one(root, rel_path, os.path.join(ready, rel_path))
+            return move_one(ready, rel_path, root)
         with open(os.path.join(ready, rel_path), "rb") as fh:
             return fill_one(root, rel_path, fh.read())
 
@@ -37,15 +37,14 @@ def _changer(root: str, ready: str, archive: str):
 
 def planned_changes(spark: SparkSession, tables_dir: str, folder: DataFrame) -> DataFrame:
     """What has to happen to each path that is in ``folder`` or wanted: ``rel_path, action, url, n_bytes``."""
-    wanted = materialize(wanted_files(spark, tables_dir), "wanted")
-    paths = folder.select("rel_path").unionByName(wanted.select("rel_path").where("rel_path is not null"))
-    best = best_sources(paths, wanted, read_table(spark, tables_dir, "resolver_responses"),
-                        read_table(spark, tables_dir, "blobs"))
+    best = sources_by_path(wanted_files(spark, tables_dir).where("rel_path is not null"),
+                           read_table(spark, tables_dir, "resolver_responses"), read_table(spark, tables_dir, "blobs"))
     now = folder.select(F.col("rel_path").alias("_path"), F.col("n_bytes").alias("_length"))
-    action = (F.when(F.col("n_sources") == 0, "archived").when(F.col("_length") > 0, "kept")
+    action = (F.when(F.col("n_sources").isNull(), "archived").when(F.col("_length") > 0, "kept")
               .when(F.col("url").isNull(), "failed").when(F.col("_length") == 0, "replaced").otherwise("added"))
-    return lookup(best, now, {"rel_path": "_path"}).select("rel_path", action.alias("action"), *[
-        F.when(action.isin(*NEW), F.col(c)).alias(c) for c in ("url", "n_bytes")])
+    return best.join(now, F.col("rel_path") == F.col("_path"), "full").select(
+        F.coalesce("rel_path", "_path").alias("rel_path"), action.alias("action"), *[
+            F.when(action.isin(*NEW), F.col(c)).alias(c) for c in ("url", "n_bytes")])
 
 
 def dataset_folder_sync(spark: SparkSession, tables_dir: str, root: str, archive: str,
@@ -66,7 +65,7 @@ def dataset_folder_sync(spark: SparkSession, tables_dir: str, root: str, archive
     root = os.path.abspath(local_path(root))
     ready = os.path.join(root, f".{uuid.uuid4().hex}.part")
     try:
-        written = write_files(new.join(blobs, new["_u"] == blobs["url"]), ready)
+        written = write_files(new.join(blobs, new["_u"] == blobs["url"]), ready, flush_once=True)
         failed = materialize(written, "ready").where(F.col("write_status") != WRITTEN).count()
         if failed:
             raise OSError(f"{failed} new files could not be written; {root} is unchanged")

@@ -34,3 +34,19 @@ def test_polled_pages_leave_before_all_are_there():
     asked = []
     poll = poll_pages(python_stage(), lambda poll, _: asked.append(poll) or b"page", ("monitor", "made up"))
     assert len(next(poll(iter([PAGES[["page_id"]]])))) == len(asked) <= 200
+
+
+def test_each_text_is_parsed_once(spark):
+    plan = spark.createDataFrame([("{}",)], "respond string").select(first_product(F.col("respond")).alias("first"))
+    # The reply and a list of products inside a string.
+    assert plan._jdf.queryExecution().analyzed().toString().count("parse_json(") == 2
+
+
+def test_files_nobody_reads_yet_are_flushed_together(tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(os, "fsync", lambda _: calls.append("file"))
+    monkeypatch.setattr(os, "sync", lambda: calls.append("all"))
+    rows = pd.DataFrame({"row_id": range(3), "rel_path": ["a/1", "a/2", "b/1"], "content": [b"x", b"", b"yz"]})
+    write = files._writer(str(tmp_path), partial(files.write_one, flush=False), True)
+    assert [list(part["write_status"]) for part in write(iter([rows]))] == [["ok"] * 3]
+    assert calls == ["all"] and (tmp_path / "b/1").read_bytes() == b"yz"

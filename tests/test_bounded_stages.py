@@ -50,3 +50,23 @@ def test_files_nobody_reads_yet_are_flushed_together(tmp_path, monkeypatch):
     write = files._writer(str(tmp_path), partial(files.write_one, flush=False), True)
     assert [list(part["write_status"]) for part in write(iter([rows]))] == [["ok"] * 3]
     assert calls == ["all"] and (tmp_path / "b/1").read_bytes() == b"yz"
+
+
+def test_wanted_files_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(url):
+        seen.add(1)
+        return url
+
+    wanted = spark.createDataFrame(
+        [("class", "1/a.jpg", "a1", 1, "a", None, False), ("detection", "2/b.jpg", None, None, "b", "http://b", False)],
+        "dataset string, rel_path string, cluster string, epid long, fileid string, url string, bad_input boolean")
+    blobs = spark.createDataFrame([("http://b", b"123")], SCHEMAS["blobs"])
+    paths = spark.createDataFrame([("1/a.jpg",), ("2/b.jpg",), ("3/c.jpg",)], "rel_path string")
+    best = best_sources(paths, wanted.withColumn("url", counted("url")),
+                        spark.createDataFrame([], SCHEMAS["resolver_responses"]), blobs)
+    assert sorted(map(tuple, best.collect())) == [
+        ("1/a.jpg", 1, None, None), ("2/b.jpg", 1, "http://b", 3), ("3/c.jpg", 0, None, None)]
+    assert seen.value == 2

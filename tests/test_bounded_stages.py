@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from picforge.functions.detections import first_product
 from picforge.operators import files
+from picforge.operators.fetch import _fetcher
 from picforge.operators.markup import parse_pages
+from picforge.operators.resolve import _paced_calls
 from picforge.plans.datasets import best_sources
 from picforge.sources.tables import SCHEMAS
 from picforge.streaming.job_monitor import poll_pages
@@ -36,6 +38,17 @@ def test_polled_pages_leave_before_all_are_there():
     assert len(next(poll(iter([PAGES[["page_id"]]])))) == len(asked) <= 200
 
 
+def test_answers_leave_before_all_are_there():
+    urls = pd.DataFrame({"request_url": [f"http://made.up/{i}" for i in range(1000)]})
+    for stage in (lambda service: _fetcher("request_url", "content", service, False, 0, 0.0, True),
+                  lambda service: _paced_calls(service, 0, 0.0)):
+        asked = []
+        parts = stage(lambda url: asked.append(url) or "reply")(iter([urls]))
+        first = len(next(parts))
+        assert first == len(asked) <= 200
+        assert first + sum(map(len, parts)) == len(asked) == 1000
+
+
 def test_each_text_is_parsed_once(spark):
     plan = spark.createDataFrame([("{}",)], "respond string").select(first_product(F.col("respond")).alias("first"))
     # The reply and a list of products inside a string.
